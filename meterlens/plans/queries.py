@@ -12,10 +12,11 @@ import datetime as dt
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlens.operators import pivot, ranges, series, summaries, totals
+from meterlens.operators import approx, pivot, quality, ranges, series, summaries, totals
 from meterlens.operators.ranges import InvertedRangeWarning
-from meterlens.sources import tables
+from meterlens.sources import exports, tables
 
 # The dashboard view the parameterised queries answer: a range whose ends fall
 # mid-month (so the month-start rule matters), a "now" inside it, a dragged interval
@@ -275,3 +276,167 @@ def nearest_month(
     probe: dt.date | None = PROBE_DATE,
 ) -> DataFrame:
     return series.nearest_month(monthly_usage_series(spark, data_dir, start, end), probe)
+
+
+# Every dashboard request ----------------------------------------------------------
+
+
+def _request_views(spark: SparkSession, data_dir: str):
+    from meterlens.operators.requests import RequestViews
+
+    readings = tables.readings(spark, data_dir)
+    return RequestViews(
+        tables.requests(spark, data_dir),
+        summaries.monthly_summary(readings, ordered=False),
+        summaries.weekday_order(readings, ordered=False),
+    )
+
+
+def answer_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and meter: the usage cards over the request's resolved range."""
+    return _request_views(spark, data_dir).usage_cards()
+
+
+def request_trailing_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _request_views(spark, data_dir).trailing_series()
+
+
+def request_zoomed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _request_views(spark, data_dir).zoomed_series()
+
+
+def request_nearest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _request_views(spark, data_dir).nearest_month()
+
+
+def request_weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _request_views(spark, data_dir).weekday_profiles()
+
+
+def request_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _request_views(spark, data_dir).has_data()
+
+
+# Data quality -----------------------------------------------------------------------
+
+
+def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading with its first problem; both halves are published."""
+    from meterlens.plans import jobs, storage
+
+    result = jobs.validate_readings(
+        spark, tables.table_path(data_dir, tables.READINGS), storage.scratch_root(spark, "validated_readings")
+    )
+    columns = [*quality.LOADED_COLUMNS, "issue"]
+    return result.validated.withColumn("issue", F.lit(None).cast("string")).select(*columns).unionByName(
+        result.quarantined.select(*columns)
+    )
+
+
+def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(tables.loaded_readings(spark, data_dir))
+
+
+def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct readings with their first load, published as a table."""
+    from meterlens.plans import jobs, storage
+
+    return jobs.dedupe_readings(
+        spark, tables.table_path(data_dir, tables.READINGS), storage.scratch_root(spark, "deduped_readings")
+    )
+
+
+def unregistered_meter_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unregistered_names(tables.readings(spark, data_dir), tables.registry(spark, data_dir))
+
+
+def late_readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_readings_by_month(tables.loaded_readings(spark, data_dir))
+
+
+def batch_affected_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.batch_affected_months(tables.loaded_readings(spark, data_dir))
+
+
+def monthly_summary_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary over distinct readings, so re-sent batches add nothing."""
+    distinct = quality.dedupe(tables.loaded_readings(spark, data_dir)).select(
+        "end_date_time", "meter_name", "total_usage_kwh"
+    )
+    return summaries.monthly_summary(distinct)
+
+
+# Fleet distributions ----------------------------------------------------------------
+
+
+def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.usage_percentiles(tables.readings(spark, data_dir))
+
+
+def approx_active_meters_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.active_meters_by_month(tables.readings(spark, data_dir))
+
+
+def approx_daily_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.daily_usage_quantiles(tables.readings(spark, data_dir))
+
+
+# Learned views ----------------------------------------------------------------------
+
+
+def weekday_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlens.operators import models
+
+    return models.weekday_profile_clusters(models.clean_readings(tables.loaded_readings(spark, data_dir)))
+
+
+def forecast_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlens.operators import models
+
+    return models.forecast_monthly_usage(models.monthly_history(tables.loaded_readings(spark, data_dir)))
+
+
+def detect_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlens.operators import models
+
+    return models.unusual_readings(tables.loaded_readings(spark, data_dir))
+
+
+# Published tables and files ---------------------------------------------------------
+
+
+def build_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly summary as a table and read the published version back."""
+    from meterlens.plans import jobs, storage
+
+    target = storage.scratch_root(spark, "monthly_summary")
+    jobs.build_monthly_summary(spark, tables.table_path(data_dir, tables.READINGS), target)
+    return jobs.read_monthly_summary(spark, target)
+
+
+def build_weekday_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlens.plans import jobs, storage
+
+    target = storage.scratch_root(spark, "weekday_usage")
+    jobs.build_weekday_usage(spark, tables.table_path(data_dir, tables.READINGS), target)
+    return jobs.read_weekday_usage(spark, target)
+
+
+def load_reading_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export lines into a readings table and return the accepted readings."""
+    from meterlens.plans import jobs, storage
+
+    root = storage.scratch_root(spark, "loaded_exports")
+    jobs.load_reading_exports(spark, tables.exports(spark, data_dir), root)
+    return jobs.appended_readings(spark, root).select(*exports.ACCEPTED_COLUMNS)
+
+
+def export_summary_csv(
+    spark: SparkSession, data_dir: str, start: dt.date = RANGE_START, end: dt.date = RANGE_END
+) -> DataFrame:
+    """Write the totals table CSV for the range and return the table's cells."""
+    from meterlens.plans import jobs, storage
+
+    table = _table(spark, data_dir, start, end)
+    jobs.export_summary_csv(table, storage.scratch_root(spark, "summary_csv"))
+    return table.with_totals()
