@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlens.functions.calendar import METER, TIME, USAGE, days_in_mask, zero_if_missing
+from meterlens.functions.calendar import (
+    METER,
+    TIME,
+    USAGE,
+    charging_day_mask,
+    days_in_mask,
+    month_start,
+    zero_if_missing,
+)
 from meterlens.operators import quality, summaries
 from meterlens.sources import exports as export_lines
 from meterlens.sources.readings import LOADED_READING_SCHEMA
@@ -100,10 +108,12 @@ def start_meter_totals(
     per (month, meter) makes that exact with bounded state, since a meter's days are
     the sum of its months' days.
     """
-    rows = stream.where(F.col(TIME).isNotNull() & F.col(METER).isNotNull()).withColumn(
-        USAGE, zero_if_missing(USAGE)
+    rows = stream.where(F.col(TIME).isNotNull() & F.col(METER).isNotNull())
+    state = rows.groupBy(month_start(TIME).alias("month"), F.col(METER)).agg(
+        charging_day_mask(TIME, USAGE).alias("day_mask"),
+        F.sum(zero_if_missing(USAGE)).alias(USAGE),
     )
-    return _start(summaries.monthly_state(rows), ChangelogSink(output), checkpoint, "meter_totals", available_now)
+    return _start(state, ChangelogSink(output), checkpoint, "meter_totals", available_now)
 
 
 def read_meter_totals(spark: SparkSession, output: str) -> DataFrame:
