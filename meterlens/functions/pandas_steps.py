@@ -30,33 +30,34 @@ def month_after(first: dt.date, months: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
+# Damped-trend forecast settings: the level is the mean of the last LEVEL_MONTHS,
+# the slope is fitted over the last TREND_MONTHS, and each further month adds
+# DAMPING times the previous month's step. Chosen by held-out error against the
+# last value, moving means, exponential smoothing, Holt's method and a
+# trend-plus-month-of-year regression.
+LEVEL_MONTHS = 3
+TREND_MONTHS = 24
+DAMPING = 0.5
+
+
 def fit_and_forecast(pdf: pd.DataFrame, horizon: int, meter_col: str, usage_col: str) -> pd.DataFrame:
     """Forecast one meter's next ``horizon`` monthly energies from its history.
 
-    With two years of history: least squares on a linear trend plus month-of-year
-    effects; with at least three months: a linear trend; otherwise the mean.
-    Forecasts are floored at zero.
+    Damped linear trend: the forecast h months ahead is the recent level plus the
+    fitted monthly slope times ``DAMPING + DAMPING**2 + ... + DAMPING**h``. With
+    fewer than three months of history the forecast is the mean. Forecasts are
+    floored at zero.
     """
     pdf = pdf.sort_values("month")
     months = pd.to_datetime(pdf["month"])
-    t = (months.dt.year * 12 + months.dt.month - 1).to_numpy(dtype=float)
     y = pdf[usage_col].to_numpy(dtype=float)
-    future_t = t[-1] + np.arange(1, horizon + 1)
-
-    def design(tt):
-        month_of_year = (tt % 12).astype(int)
-        cols = [np.ones_like(tt), tt - t[0]]
-        cols += [(month_of_year == m).astype(float) for m in range(1, 12)]
-        return np.column_stack(cols)
-
-    if len(y) >= 24:
-        coef, *_ = np.linalg.lstsq(design(t), y, rcond=None)
-        pred = design(future_t) @ coef
-        model = "trend+season"
-    elif len(y) >= 3:
-        slope, intercept = np.polyfit(t - t[0], y, 1)
-        pred = intercept + slope * (future_t - t[0])
-        model = "trend"
+    steps = np.arange(1, horizon + 1)
+    if len(y) >= 3:
+        recent = y[-TREND_MONTHS:]
+        slope = np.polyfit(np.arange(len(recent), dtype=float), recent, 1)[0]
+        damp = np.array([sum(DAMPING**j for j in range(1, h + 1)) for h in steps])
+        pred = y[-LEVEL_MONTHS:].mean() + slope * damp
+        model = "damped-trend"
     else:
         pred = np.full(horizon, y.mean())
         model = "mean"
@@ -65,7 +66,7 @@ def fit_and_forecast(pdf: pd.DataFrame, horizon: int, meter_col: str, usage_col:
     return pd.DataFrame(
         {
             meter_col: pdf[meter_col].iloc[0],
-            "month": [month_after(first, i) for i in range(1, horizon + 1)],
+            "month": [month_after(first, i) for i in steps],
             "forecast_kwh": np.maximum(pred, 0.0),
             "history_months": len(y),
             "model": model,

@@ -7,10 +7,9 @@ errors do not become "history".
 * ``weekday_profile_clusters``: each meter's share of positive energy per weekday,
   clustered with Spark ML's k-means; the cluster with the larger Monday-to-Friday
   share is the depot-like one.
-* ``forecast_monthly_usage``: per meter, a least-squares fit of monthly energy on a
-  linear trend plus month-of-year effects, run per meter with ``applyInPandas``. A
-  meter's group is its monthly history, bounded by the calendar span rather than by
-  the number of readings.
+* ``forecast_monthly_usage``: per meter, a damped linear trend on monthly energy,
+  run per meter with ``applyInPandas``. A meter's group is its monthly history,
+  bounded by the calendar span rather than by the number of readings.
 * ``unusual_readings``: per (meter, hour of day, weekday), a robust baseline
   (median and median absolute deviation, from mergeable quantile sketches); readings
   far above it are flagged, as are values in the meter-rollover range and a register
@@ -40,6 +39,10 @@ from meterlens.operators.totals import cleaned_monthly
 
 SHARE_COLUMNS = [f"share_{d.lower()}" for d in WEEKDAY_NAMES]
 
+# Readings at least this large are in the meter-rollover range (a register wrapping
+# around), far above what any charger delivers in one reading.
+ROLLOVER_KWH = 50_000.0
+
 
 def clean_readings(loaded: DataFrame) -> DataFrame:
     """Readings (five stored columns) that carry none of the tagged problems."""
@@ -92,8 +95,12 @@ FORECAST_SCHEMA = "meter_name string, month date, forecast_kwh double, history_m
 
 
 def monthly_history(loaded: DataFrame) -> DataFrame:
-    """Per meter and month: energy of problem-free readings (NULL/NaN as 0)."""
-    clean = clean_readings(loaded).select(TIME, METER, USAGE)
+    """Per meter and month: energy of problem-free readings (NULL/NaN as 0).
+
+    Readings in the meter-rollover range are register wrap-arounds, not energy, and
+    are left out of the history a forecast learns from.
+    """
+    clean = clean_readings(loaded).where(~(F.col(USAGE) >= ROLLOVER_KWH)).select(TIME, METER, USAGE)
     return cleaned_monthly(monthly_summary(clean, ordered=False)).select("month", METER, USAGE)
 
 
@@ -109,8 +116,6 @@ def forecast_monthly_usage(history: DataFrame, horizon: int = 6) -> DataFrame:
 
 # Scale turning a median absolute deviation into a normal standard deviation.
 MAD_SCALE = 1.4826
-# Readings at least this large are in the meter-rollover range.
-ROLLOVER_KWH = 50_000.0
 
 
 def unusual_readings(

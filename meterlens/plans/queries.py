@@ -440,3 +440,15 @@ def export_summary_csv(
     table = _table(spark, data_dir, start, end)
     jobs.export_summary_csv(table, storage.scratch_root(spark, "summary_csv"))
     return table.with_totals()
+
+
+def dashboard_page_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """One page run with the default range and legend picks; returns its sections."""
+    from meterlens.plans import page, storage
+
+    request = page.PageRequest(as_of=as_of, chosen=tuple(CHOSEN_METERS))
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", InvertedRangeWarning)
+        return page.dashboard_page_run(
+            spark, tables.readings(spark, data_dir), request, storage.scratch_root(spark, "page_run")
+        )

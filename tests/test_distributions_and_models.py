@@ -22,8 +22,9 @@ def _rank_ok(values, got, q, tol=0.01):
     values = sorted(values)
     n = len(values)
     target = max(1, math.ceil(q * n))
-    lo = sum(1 for v in values if v < got) + 1
-    hi = sum(1 for v in values if v <= got)
+    eps = 1e-9 * max(1.0, abs(got))
+    lo = sum(1 for v in values if v < got - eps) + 1
+    hi = sum(1 for v in values if v <= got + eps)
     return lo - tol * n <= target <= hi + tol * n
 
 
@@ -98,7 +99,7 @@ def test_forecast_beats_last_value_on_held_out_months(spark, sf):
         F.max_by("total_usage_kwh", "month").alias("total_usage_kwh")).collect()}
     model_err = sum(abs(r.forecast_kwh - r.total_usage_kwh) for r in joined)
     naive_err = sum(abs(last[r.meter_name] - r.total_usage_kwh) for r in joined)
-    assert model_err <= naive_err * 1.05
+    assert model_err < naive_err
 
 
 def test_clusters_separate_weekday_and_weekend_chargers(spark):
