@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, USAGE
+from meterlens.functions.materialize import materialize
 from meterlens.functions.ranking import sequential_positions
 from meterlens.operators.totals import cleaned_monthly
 
@@ -41,8 +42,8 @@ class MonthByMeterTable:
     ``monthly`` is a monthly summary already restricted to the chosen range. The
     meter list defaults to the meters present; ``meters`` may instead give a fixed
     column list (for example every registered meter), in which case only those
-    meters' rows are used. The small key lists are cached because every part of the
-    table joins against them.
+    meters' rows are used. The cleaned cells are materialised once and the small key
+    lists are cached, because every part of the table joins against them.
     """
 
     def __init__(self, monthly: DataFrame, meters: DataFrame | None = None):
@@ -51,9 +52,9 @@ class MonthByMeterTable:
             names = meters.select(METER).where(F.col(METER).isNotNull()).distinct()
             cells = cells.join(names, METER, "left_semi")
         else:
-            names = cells.select(METER).distinct()
-        self.cells = cells
-        self._names = names
+            names = None
+        self.cells = materialize(cells)
+        self._names = self.cells.select(METER).distinct() if meters is None else names
 
     @cached_property
     def meters(self) -> DataFrame:

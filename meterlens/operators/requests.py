@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, USAGE, exact_sum, round_half_even_2
 from meterlens.functions.joins import size_checked_join
+from meterlens.functions.materialize import materialize
 from meterlens.operators.series import in_trailing_window, selected_by_list, usage_series
 from meterlens.operators.totals import cleaned_monthly
 
@@ -93,8 +94,9 @@ class RequestViews:
     """All per-request views over one monthly summary and one weekday profile."""
 
     def __init__(self, requests: DataFrame, monthly: DataFrame, weekday: DataFrame):
-        self.monthly = monthly
-        self.weekday = weekday
+        # Both summaries feed the bounds job and every view: materialise them once.
+        self.monthly = materialize(monthly)
+        self.weekday = materialize(weekday)
         self.bounds = DataBounds.of(monthly, weekday)
         self.resolved = resolve(requests, self.bounds)
 
