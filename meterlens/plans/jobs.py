@@ -178,7 +178,7 @@ def totals_csv_lines(table: MonthByMeterTable) -> DataFrame:
         F.concat_ws(
             ",",
             F.lit("year_no,month_no"),
-            F.concat_ws(",", F.transform("cells", lambda c: c["text"])),
+            F.when(F.size("cells") > 0, F.array_join(F.transform("cells", lambda c: c["text"]), ",")),
             F.lit("Total:Charging Events,Total:Total Usage (kWh)"),
         ).alias("line"),
     )
