@@ -20,8 +20,9 @@ Mergeable state:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,29 @@ class IncrementalSummary:
         versions = self._versions()
         return self.spark.read.parquet(f"{versions[-1]}/state") if versions else None
 
-    def pending_batches(self, readings: DataFrame, max_batches: int | None = None) -> DataFrame:
-        """Batches present in ``readings`` that no committed run has merged, oldest first."""
+    def landed_since(self, grace: dt.timedelta) -> dt.datetime | None:
+        """The newest merged landing time minus ``grace`` (None before the first run)."""
+        newest = self.merged_batches().agg(F.max("loaded_at")).first()[0]
+        return None if newest is None else newest - grace
+
+    def pending_batches(
+        self, readings: DataFrame, max_batches: int | None = None, grace: dt.timedelta | None = None
+    ) -> DataFrame:
+        """Batches present in ``readings`` that no committed run has merged, oldest first.
+
+        Without ``grace`` every stored batch id is compared with the merged ones, which
+        is exact whatever order batches landed in. With ``grace``, only rows that
+        landed after the newest merged batch minus ``grace`` are considered; the bound
+        on ``loaded_at`` reaches the scan, so a run reads only the recent part of a
+        table partitioned or sorted by landing time.
+        """
+        merged = self.merged_batches().select("batch_id")
+        if grace is not None:
+            since = self.landed_since(grace)
+            if since is not None:
+                readings = readings.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
         batches = readings.select("batch_id", "loaded_at").distinct()
-        pending = batches.join(self.merged_batches().select("batch_id"), "batch_id", "left_anti")
+        pending = batches.join(merged, "batch_id", "left_anti")
         if max_batches is not None:
             pending = pending.orderBy("loaded_at", "batch_id").limit(max_batches)
         return pending
@@ -88,20 +108,29 @@ class IncrementalSummary:
         readings: DataFrame,
         max_batches: int | None = None,
         before_commit: Callable[[str], None] | None = None,
+        grace: dt.timedelta | None = None,
     ) -> str | None:
         """Merge pending batches of ``readings`` (all five stored columns).
 
         ``max_batches`` bounds the batches one run takes, in ``loaded_at`` order.
         ``before_commit`` is called with the written, not yet committed version
-        folder. Returns the committed version, or None when nothing was pending.
+        folder; ``grace`` narrows the search for new batches (see
+        :meth:`pending_batches`). Returns the committed version, or None when nothing
+        was pending.
         """
         version = storage.new_version(self.root)
-        pending = self.pending_batches(readings, max_batches)
+        pending = self.pending_batches(readings, max_batches, grace)
         pending.write.parquet(f"{version}/batches")
         taken = self.spark.read.parquet(f"{version}/batches")
         if taken.isEmpty():
             return None
-        rows = readings.join(F.broadcast(taken.select("batch_id")) if max_batches else taken.select("batch_id"), "batch_id", "left_semi")
+        ids = taken.select("batch_id")
+        # All rows of a batch share its landing time, so the earliest landing time of
+        # the taken batches bounds the rows to read; the bound reaches the scan.
+        first_landed = taken.agg(F.min("loaded_at")).first()[0]
+        recent = readings.where(F.col("loaded_at") >= F.lit(first_landed).cast("timestamp_ntz"))
+        # A bounded run's batch list has a known size and is broadcast.
+        rows = recent.join(F.broadcast(ids) if max_batches else ids, "batch_id", "left_semi")
         delta = self.kind.state(rows)
         previous = self.state()
         combined = delta if previous is None else previous.unionByName(delta)

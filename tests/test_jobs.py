@@ -149,7 +149,7 @@ def test_incremental_refresh_survives_a_stopped_run(spark, kind):
     with pytest.raises(Stop):
         summary.refresh(loaded, before_commit=_stop)
     summary.refresh(loaded, max_batches=1)
-    summary.refresh(loaded)
+    summary.refresh(loaded, grace=dt.timedelta(days=1))
     assert summary.refresh(loaded) is None
     readings = loaded.select("end_date_time", "meter_name", "total_usage_kwh")
     if kind is MONTHLY:
