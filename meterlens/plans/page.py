@@ -13,7 +13,6 @@ import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlens.operators import pivot, ranges, series, summaries, totals
 from meterlens.operators.ranges import InvertedRangeWarning
