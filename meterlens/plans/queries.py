@@ -452,3 +452,11 @@ def dashboard_page_run(spark: SparkSession, data_dir: str, as_of: dt.datetime =
         return page.dashboard_page_run(
             spark, tables.readings(spark, data_dir), request, storage.scratch_root(spark, "page_run")
         )
+
+
+def monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and registered meter: energy against rated capacity, charging-day share."""
+    from meterlens.operators import fleet
+
+    monthly = summaries.monthly_summary(tables.readings(spark, data_dir), ordered=False)
+    return fleet.monthly_utilisation(monthly, tables.registry(spark, data_dir))
