@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, USAGE
+from meterlens.functions.joins import size_checked_join
 from meterlens.operators import summaries
 from meterlens.plans import storage
 
@@ -129,8 +130,11 @@ class IncrementalSummary:
         # the taken batches bounds the rows to read; the bound reaches the scan.
         first_landed = taken.agg(F.min("loaded_at")).first()[0]
         recent = readings.where(F.col("loaded_at") >= F.lit(first_landed).cast("timestamp_ntz"))
-        # A bounded run's batch list has a known size and is broadcast.
-        rows = recent.join(F.broadcast(ids) if max_batches else ids, "batch_id", "left_semi")
+        # The batch list is counted: broadcast when small, else salted, so a batch
+        # holding a large share of the rows is still read by many tasks.
+        rows = size_checked_join(
+            recent, ids, ["batch_id"], ids.count(), spread_by=["end_date_time", "meter_name"], how="left_semi"
+        )
         delta = self.kind.state(rows)
         previous = self.state()
         combined = delta if previous is None else previous.unionByName(delta)

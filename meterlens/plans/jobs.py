@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, USAGE
+from meterlens.functions.joins import size_checked_join
 from meterlens.operators import quality, summaries
 from meterlens.operators.pivot import MonthByMeterTable
 from meterlens.plans import storage
@@ -111,7 +112,12 @@ def load_reading_exports(
     files it loaded (``files``) are committed together as one version.
     """
     lines = check_schema(lines, export_lines.EXPORT_LINE_SCHEMA)
-    fresh = lines.join(loaded_export_files(spark, readings_root), "export_file", "left_anti")
+    loaded = loaded_export_files(spark, readings_root)
+    # One export file may hold a large share of the lines: the file list is counted
+    # and broadcast when small, else salted, so no task receives a whole file.
+    fresh = size_checked_join(
+        lines, loaded, ["export_file"], loaded.count(), spread_by=["export_file", "line_no"], how="left_anti"
+    )
     parsed = export_lines.parse_lines(export_lines.unique_lines(fresh))
     version = storage.new_version(readings_root)
     landed = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -177,3 +177,15 @@ def test_stream_restart_counts_each_row_once(spark):
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
     jan = got.where(F.col("month") == dt.date(2024, 1, 1)).first()
     assert (jan.charging_events, jan.total_usage_kwh) == (2, 7.0)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from meterlens.functions.joins import size_checked_join
+
+    # Made-up rows: one hot key holds most of the big side.
+    big = spark.createDataFrame([(1 if i % 4 else i % 7, i) for i in range(400)], "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, name string")
+    for how in ("inner", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, big.join(small, "k", how).collect()))
+        salted = sorted(map(tuple, size_checked_join(big, small, ["k"], 3, ["v"], how, max_rows=0, salts=8).collect()))
+        assert salted == plain
