@@ -45,6 +45,19 @@ class DataBounds:
         ).first()
         return cls(m[0], m[1], int(m[2]), w[0], w[1], int(w[2]))
 
+    @property
+    def month_span(self) -> int:
+        """Calendar months from the first to the last data month: a bound on distinct months."""
+        if self.first_month is None:
+            return 0
+        a, b = self.first_month, self.last_month
+        return (b.year - a.year) * 12 + (b.month - a.month) + 1
+
+    @property
+    def year_span(self) -> int:
+        """Years from the first to the last data year: a bound on distinct years."""
+        return 0 if self.first_year is None else self.last_year - self.first_year + 1
+
 
 def resolve(requests: DataFrame, bounds: DataBounds) -> DataFrame:
     """Each request with its resolved ``start``, ``end`` and ``inverted`` flag."""
@@ -153,7 +166,9 @@ class RequestViews:
         months = request_months(cols, self.bounds)
         # Distinct data months are bounded by the calendar span, not by data volume.
         present = self._series().select("month").distinct()
-        candidates = months.join(F.broadcast(present), "month", "left_semi")
+        candidates = size_checked_join(
+            months, present, ["month"], self.bounds.month_span, spread_by=["request_id"], how="left_semi"
+        )
         distance = F.abs(F.datediff(F.col("month"), F.col("probe_date")))
         best = candidates.groupBy("request_id").agg(
             F.min(F.struct(distance.alias("d"), F.col("month").alias("m"))).alias("best")
@@ -180,12 +195,16 @@ class RequestViews:
         b = self.bounds
         months = request_months(self.resolved.select("request_id", "start", "end", "inverted"), b)
         present = self.monthly.where(F.col("month").isNotNull()).select("month").distinct()
-        with_month = months.join(F.broadcast(present), "month", "left_semi").select("request_id").distinct()
+        with_month = size_checked_join(
+            months, present, ["month"], b.month_span, spread_by=["request_id"], how="left_semi"
+        ).select("request_id").distinct()
         years = request_years(self.resolved.select("request_id", "start", "end", "inverted"), b)
         present_years = self.weekday.where(F.col("year").isNotNull()).select(
             F.col("year").cast("int").alias("year_num")
         ).distinct()
-        with_year = years.join(F.broadcast(present_years), "year_num", "left_semi").select("request_id").distinct()
+        with_year = size_checked_join(
+            years, present_years, ["year_num"], b.year_span, spread_by=["request_id"], how="left_semi"
+        ).select("request_id").distinct()
         base = self.resolved.select("request_id", "inverted")
         out = (
             base.join(with_month.withColumn("_m", F.lit(True)), "request_id", "left")
