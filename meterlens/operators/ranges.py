@@ -143,6 +143,28 @@ def has_data(summaries: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def sections_with_data(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``has_data`` for both summaries over a range, probing the readings directly.
+
+    Every reading forms a monthly group, and every positive reading a weekday group,
+    so a summary has rows in the range exactly when some (positive) reading lies in
+    it. Each probe is a ``LIMIT 1`` scan with the range bounds pushed to Parquet, which
+    stops at the first matching row instead of aggregating the table.
+    """
+    from meterlens.operators.summaries import positive_readings
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", InvertedRangeWarning)
+        return has_data(
+            {
+                "monthly": readings_in_months(readings, start, end).select(F.lit(1).alias("x")),
+                "weekday": positive_readings(readings_in_years(readings, start, end)).select(
+                    F.lit(1).alias("x")
+                ),
+            }
+        )
+
+
 def range_report(
     monthly: DataFrame, weekday: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:

@@ -118,14 +118,7 @@ def filter_default_range(
 def has_data(
     spark: SparkSession, data_dir: str, start: dt.date = RANGE_START, end: dt.date = RANGE_END
 ) -> DataFrame:
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", InvertedRangeWarning)
-        return ranges.has_data(
-            {
-                "monthly": _monthly_in_range(spark, data_dir, start, end),
-                "weekday": _weekday_in_range(spark, data_dir, start, end),
-            }
-        )
+    return ranges.sections_with_data(tables.readings(spark, data_dir), start, end)
 
 
 # Totals and the month-by-meter table ----------------------------------------------

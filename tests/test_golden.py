@@ -187,3 +187,17 @@ def test_nan_and_null_time(spark):
     assert may.total_usage_kwh != may.total_usage_kwh
     assert got[None].charging_events == 0 and got[None].total_usage_kwh == 3.0
     assert summaries.positive_readings(readings).count() == 2
+
+
+@pytest.mark.parametrize(
+    "start,end",
+    [(dt.date(2024, 1, 1), dt.date(2024, 2, 1)), (dt.date(2024, 3, 1), dt.date(2024, 3, 31)),
+     (dt.date(2024, 4, 1), dt.date(2024, 1, 1)), (dt.date(2030, 1, 1), dt.date(2030, 2, 1))],
+)
+def test_probe_equals_summary_emptiness(readings, start, end):
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", InvertedRangeWarning)
+        probe = {r.summary: r.has_data for r in ranges.sections_with_data(readings, start, end).collect()}
+        monthly = ranges.filter_month_range(summaries.monthly_summary(readings), start, end)
+        weekday = ranges.filter_year_range(summaries.weekday_order(readings), start, end)
+    assert probe == {"monthly": not monthly.isEmpty(), "weekday": not weekday.isEmpty()}
