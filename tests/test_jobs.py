@@ -189,3 +189,23 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(map(tuple, big.join(small, "k", how).collect()))
         salted = sorted(map(tuple, size_checked_join(big, small, ["k"], 3, ["v"], how, max_rows=0, salts=8).collect()))
         assert salted == plain
+
+
+def test_changelog_compaction_keeps_the_table(spark):
+    from meterlens.streaming import changelog
+
+    folder, out, ckpt = scratch(), scratch(), scratch()
+    loaded = _loaded(spark, BATCHES)
+    q = None
+    for b in (1, 2, 3, 4):
+        loaded.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{folder}/chunk-{b}")
+        q = streams.start_monthly_summary(streams.readings_stream(spark, f"{folder}/chunk-*", 1), out, ckpt, available_now=True)
+        q.awaitTermination()
+        if b == 2:
+            assert changelog.compact(spark, out, ["month", "meter_name"]) is not None
+    before = sorted(map(repr, map(tuple, streams.read_monthly_summary(spark, out).collect())))
+    changelog.compact(spark, out, ["month", "meter_name"])
+    after = sorted(map(repr, map(tuple, streams.read_monthly_summary(spark, out).collect())))
+    want = summaries.monthly_summary(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
+    assert before == after == sorted(map(repr, map(tuple, want.collect())))
+    assert len(changelog.committed_parts(spark, out)) == 1
