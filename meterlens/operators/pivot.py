@@ -56,6 +56,13 @@ class MonthByMeterTable:
         self.cells = materialize(cells)
         self._names = self.cells.select(METER).distinct() if meters is None else names
 
+    def release(self) -> None:
+        """Drop the persisted cells and key lists once the table's results are written."""
+        self.cells.unpersist()
+        for name in ("meters", "months"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def meters(self) -> DataFrame:
         """``meter_name, meter_pos`` for every column pair."""

@@ -58,7 +58,8 @@ def run_page(spark: SparkSession, readings: DataFrame, request: PageRequest, fol
     sections["cards"] = totals.meter_kpis(in_range)
     trail = series.trailing_months(series.usage_series(in_range), request.as_of)
     sections["series"] = series.flag_selected(trail, list(request.chosen))
-    sections["totals_table"] = pivot.MonthByMeterTable(in_range).with_totals()
+    table = pivot.MonthByMeterTable(in_range)
+    sections["totals_table"] = table.with_totals()
     sections["weekday_profile"] = pivot.weekday_facets(years)
 
     out = [("monthly", monthly.count(), f"{folder}/monthly"), ("weekday", weekday.count(), f"{folder}/weekday")]
@@ -66,6 +67,7 @@ def run_page(spark: SparkSession, readings: DataFrame, request: PageRequest, fol
         path = f"{folder}/{name}"
         df.write.parquet(path)
         out.append((name, spark.read.parquet(path).count(), path))
+    table.release()
     storage.commit(spark, folder)
     return spark.createDataFrame(out, "section string, rows bigint, path string")
 
