@@ -209,3 +209,38 @@ def test_changelog_compaction_keeps_the_table(spark):
     want = summaries.monthly_summary(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
     assert before == after == sorted(map(repr, map(tuple, want.collect())))
     assert len(changelog.committed_parts(spark, out)) == 1
+
+
+def _rows_of(df):
+    return sorted(map(repr, map(tuple, df.collect())))
+
+
+def test_page_run_sections_equal_their_operators(spark):
+    from meterlens.operators import ranges, series, totals
+    from meterlens.plans import page
+
+    readings = _loaded(spark, BATCHES).select("end_date_time", "meter_name", "total_usage_kwh")
+    request = page.PageRequest(as_of=T(2024, 3, 15, 12), chosen=("B",))
+    out = {r.section: (r.rows, r.path) for r in page.dashboard_page_run(spark, readings, request, scratch()).collect()}
+    assert set(out) == {"monthly", "weekday", "cards", "series", "totals_table", "weekday_profile"}
+    monthly = summaries.monthly_summary(readings)
+    in_range = ranges.filter_default_range(monthly, request.as_of)
+    assert _rows_of(spark.read.parquet(out["cards"][1])) == _rows_of(totals.meter_kpis(in_range))
+    trail = series.flag_selected(series.trailing_months(series.usage_series(in_range), request.as_of), ["B"])
+    assert _rows_of(spark.read.parquet(out["series"][1])) == _rows_of(trail)
+    table = pivot.MonthByMeterTable(in_range).with_totals()
+    assert _rows_of(spark.read.parquet(out["totals_table"][1])) == _rows_of(table)
+    assert out["monthly"][0] == monthly.count()
+
+
+def test_validation_publishes_both_halves_and_counts(spark):
+    folder = scratch()
+    _loaded(spark, BATCHES + [(T(1970, 1, 1), "A", 1.0, T(2024, 1, 1), 9), (T(2030, 1, 1), " ", 1.0, T(2024, 1, 1), 9)]).write.parquet(
+        f"{folder}/readings"
+    )
+    result = jobs.validate_readings(spark, f"{folder}/readings", f"{folder}/validated")
+    counts = {r.issue: r.rows for r in result.counts.collect()}
+    assert counts == {None: 5, "missing_time": 1, "nan_usage": 1, "sentinel_time": 1, "missing_meter": 1}
+    assert result.validated.count() == 5
+    assert result.quarantined.where(F.col("issue").isNull()).count() == 0
+    assert storage.is_committed(spark, result.version)
