@@ -24,6 +24,7 @@ def scratch():
 
 
 def test_schema_mismatch_fails_before_writing(spark):
+    # A made-up table whose columns have the right names but wrong types.
     folder = scratch()
     spark.createDataFrame([(1, "A", "x")], "end_date_time int, meter_name string, total_usage_kwh string").write.parquet(
         f"{folder}/bad"
@@ -234,6 +235,7 @@ def test_page_run_sections_equal_their_operators(spark):
 
 
 def test_validation_publishes_both_halves_and_counts(spark):
+    # The made-up batches plus a sentinel-time row and a blank meter name.
     folder = scratch()
     _loaded(spark, BATCHES + [(T(1970, 1, 1), "A", 1.0, T(2024, 1, 1), 9), (T(2030, 1, 1), " ", 1.0, T(2024, 1, 1), 9)]).write.parquet(
         f"{folder}/readings"

@@ -21,6 +21,7 @@ def test_scan_keeps_every_row_and_value(spark, data_root):
 
 
 def test_widening_and_rejection(spark):
+    # A made-up stored row with a DECIMAL usage and an INT batch id.
     ok = spark.createDataFrame([(dt.datetime(2024, 1, 1), "A", Decimal("1.5"), dt.datetime(2024, 1, 1), 3)],
                                "end_date_time timestamp_ntz, meter_name string, total_usage_kwh decimal(10,3), "
                                "loaded_at timestamp_ntz, batch_id int")
