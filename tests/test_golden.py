@@ -201,3 +201,15 @@ def test_probe_equals_summary_emptiness(readings, start, end):
         monthly = ranges.filter_month_range(summaries.monthly_summary(readings), start, end)
         weekday = ranges.filter_year_range(summaries.weekday_order(readings), start, end)
     assert probe == {"monthly": not monthly.isEmpty(), "weekday": not weekday.isEmpty()}
+
+
+def test_trailing_window_clamps_to_month_end(spark):
+    from meterlens.functions.calendar import ntz_literal
+    from meterlens.operators.series import trailing_window_start
+
+    got = spark.range(1).select(
+        trailing_window_start(ntz_literal(T(2025, 1, 31, 12, 0))).alias("a"),
+        trailing_window_start(ntz_literal(T(2024, 12, 31, 23, 59, 59))).alias("b"),
+    ).first()
+    assert got.a == T(2024, 2, 29, 12, 0)
+    assert got.b == T(2024, 1, 31, 23, 59, 59)
