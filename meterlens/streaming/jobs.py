@@ -15,6 +15,7 @@ function returns the published table as it stands.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,14 @@ def export_lines_stream(
     return reader.parquet(source_dir)
 
 
+def _query_name(name: str) -> str:
+    """A query name unique among the session's active streams."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _start(df: DataFrame, sink: ChangelogSink, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(sink).queryName(name)
+    writer = writer.foreachBatch(sink).queryName(_query_name(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -161,7 +167,7 @@ def start_late_reading_log(
     """
     log = quality.late_reading_log(stream, lag)
     writer = log.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append").queryName("late_reading_log")
+    writer = writer.outputMode("append").queryName(_query_name("late_reading_log"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(output)
@@ -186,7 +192,7 @@ def start_load_exports(
     parsed = export_lines.parse_lines(unique)
     sink = ChangelogSink(output, {"readings": export_lines.accepted, "quarantine": export_lines.rejected})
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(sink).queryName("load_exports")
+    writer = writer.foreachBatch(sink).queryName(_query_name("load_exports"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
