@@ -153,16 +153,14 @@ def sections_with_data(readings: DataFrame, start: dt.date, end: dt.date) -> Dat
     """
     from meterlens.operators.summaries import positive_readings
 
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", InvertedRangeWarning)
-        return has_data(
-            {
-                "monthly": readings_in_months(readings, start, end).select(F.lit(1).alias("x")),
-                "weekday": positive_readings(readings_in_years(readings, start, end)).select(
-                    F.lit(1).alias("x")
-                ),
-            }
-        )
+    return has_data(
+        {
+            "monthly": readings_in_months(readings, start, end).select(F.lit(1).alias("x")),
+            "weekday": positive_readings(readings_in_years(readings, start, end)).select(
+                F.lit(1).alias("x")
+            ),
+        }
+    )
 
 
 def range_report(
@@ -170,10 +168,11 @@ def range_report(
 ) -> DataFrame:
     """Rows kept by each range filter and whether the range filtered at all."""
     filtered = warn_if_inverted(start, end)
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore", InvertedRangeWarning)
-        kept_monthly = filter_month_range(monthly, start, end)
-        kept_weekday = filter_year_range(weekday, start, end)
+    if filtered:
+        kept_monthly = monthly.where(F.col("month").between(F.lit(start), F.lit(end)))
+        kept_weekday = weekday.where(F.col("year").cast("int").between(start.year, end.year))
+    else:
+        kept_monthly, kept_weekday = monthly, weekday
     counts = kept_monthly.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("monthly").alias("summary"), "rows"
     ).unionByName(

@@ -9,13 +9,11 @@ table and the weekday profile never rescan the readings.
 from __future__ import annotations
 
 import datetime as dt
-import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import pivot, ranges, series, summaries, totals
-from meterlens.operators.ranges import InvertedRangeWarning
 from meterlens.plans import storage
 
 
@@ -48,13 +46,11 @@ def run_page(spark: SparkSession, readings: DataFrame, request: PageRequest, fol
     sections: dict[str, DataFrame] = {}
     if start is None:
         in_range, years = monthly.limit(0), weekday.limit(0)
+    elif not ranges.warn_if_inverted(start, end):
+        in_range, years = monthly, weekday
     else:
-        if ranges.is_inverted(start, end):
-            warnings.warn(f"start date {start} is after end date {end}; showing all data", InvertedRangeWarning)
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore", InvertedRangeWarning)
-            in_range = ranges.filter_month_range(monthly, start, end)
-            years = ranges.filter_year_range(weekday, start, end)
+        in_range = ranges.filter_month_range(monthly, start, end)
+        years = ranges.filter_year_range(weekday, start, end)
     sections["cards"] = totals.meter_kpis(in_range)
     trail = series.trailing_months(series.usage_series(in_range), request.as_of)
     sections["series"] = series.flag_selected(trail, list(request.chosen))
