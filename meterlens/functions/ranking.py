@@ -27,8 +27,3 @@ def sequential_positions(df: DataFrame, order_by: Sequence[str], name: str = "po
     schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
     indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
     return ordered.sparkSession.createDataFrame(indexed, schema)
-
-
-def count_rows(df: DataFrame) -> int:
-    """Number of rows of a small key set (one scalar fetched by the driver)."""
-    return df.count()
