@@ -181,14 +181,35 @@ def read_late_reading_log(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_load_exports(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    redelivery_window: dt.timedelta | None = None,
 ) -> StreamingQuery:
     """Parse arriving export lines once per (file, line): accepted and quarantined parts.
 
     The de-duplication state lives in the checkpoint, so a re-delivered file or a
-    restart after a stop loads nothing twice.
+    restart after a stop loads nothing twice. By default every (file, line) key is
+    kept for good, which is exact whatever the delay of a re-delivery. Every line of a
+    file, and of its copies, carries the file's ``exported_at``; with
+    ``redelivery_window`` the keys are kept only that long past it (a watermark on
+    ``exported_at``), which bounds the state and stays exact for copies arriving
+    within the window.
     """
-    unique = lines.dropDuplicates(["export_file", "line_no"])
+    keys = ["export_file", "line_no"]
+    if redelivery_window is None:
+        unique = lines.dropDuplicates(keys)
+    else:
+        # Watermarks need a zoned timestamp; copies of a file share exported_at and so
+        # the same event time, whatever the session zone.
+        seconds = int(redelivery_window.total_seconds())
+        timed = lines.withColumn("_exported", F.col("exported_at").cast("timestamp"))
+        unique = (
+            timed.withWatermark("_exported", f"{seconds} seconds")
+            .dropDuplicatesWithinWatermark(keys)
+            .drop("_exported")
+        )
     parsed = export_lines.parse_lines(unique)
     sink = ChangelogSink(output, {"readings": export_lines.accepted, "quarantine": export_lines.rejected})
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)

@@ -246,3 +246,25 @@ def test_validation_publishes_both_halves_and_counts(spark):
     assert result.validated.count() == 5
     assert result.quarantined.where(F.col("issue").isNull()).count() == 0
     assert storage.is_committed(spark, result.version)
+
+
+@pytest.mark.parametrize("window", [None, dt.timedelta(days=30)])
+def test_stream_export_loader_loads_redelivered_files_once(spark, window):
+    # Made-up export files: file 2 is delivered twice, in a later arrival.
+    rows = [
+        ("g/1.csv", 1, "2024-03-01 10:00:00", "A", "1.5", T(2024, 3, 2)),
+        ("g/2.csv", 1, "2024-03-02 10:00:00", "B", "2", T(2024, 3, 3)),
+        ("g/2.csv", 2, "bad", "B", "2", T(2024, 3, 3)),
+    ]
+    lines = spark.createDataFrame(rows, exports.EXPORT_LINE_SCHEMA)
+    folder, out, ckpt = scratch(), scratch(), scratch()
+    lines.coalesce(1).write.parquet(f"{folder}/chunk-1")
+    lines.where(F.col("export_file") == "g/2.csv").coalesce(1).write.parquet(f"{folder}/chunk-2")
+    q = streams.start_load_exports(
+        streams.export_lines_stream(spark, f"{folder}/chunk-*", 1), out, ckpt, True, window
+    )
+    q.awaitTermination()
+    accepted = streams.read_loaded_exports(spark, out).collect()
+    assert sorted((r.export_file, r.line_no) for r in accepted) == [("g/1.csv", 1), ("g/2.csv", 1)]
+    quarantined = streams.read_loaded_exports(spark, out, "quarantine").collect()
+    assert [(r.export_file, r.line_no) for r in quarantined] == [("g/2.csv", 2)]
