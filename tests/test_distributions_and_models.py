@@ -140,3 +140,11 @@ def test_unusual_readings_flag_injected_problems(spark):
     assert (roll, "rollover") in flagged
     assert sum(1 for _, reason in flagged if reason == "stuck") == 4
     assert len(flagged) == 6
+
+
+def test_sketched_active_meters_within_five_percent(spark, sf):
+    readings = tables.readings(spark, sf)
+    exact = {r.month: r.active_meters for r in approx.active_meters_by_month(readings).collect()}
+    sketch = {r.month: r.active_meters for r in approx.active_meters_by_month(readings, exact=False).collect()}
+    assert set(exact) == set(sketch)
+    assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
