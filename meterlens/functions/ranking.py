@@ -26,4 +26,4 @@ def sequential_positions(df: DataFrame, order_by: Sequence[str], name: str = "po
     ordered = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
     schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
     indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema)
+    return ordered.sparkSession.createDataFrame(indexed, schema, verifySchema=False)
