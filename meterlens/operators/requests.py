@@ -14,7 +14,7 @@ reaching far outside the data adds no rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +26,50 @@ from meterlens.operators.series import in_trailing_window, selected_by_list, usa
 from meterlens.operators.totals import cleaned_monthly
 
 
-@dataclass(frozen=True)
 class DataBounds:
-    """Scalars of the summaries that every request resolves against."""
-
-    first_month: object
-    last_month: object
-    monthly_rows: int
-    first_year: int | None
-    last_year: int | None
-    weekday_rows: int
-
-    @classmethod
-    def of(cls, monthly: DataFrame, weekday: DataFrame) -> "DataBounds":
-        m = monthly.agg(F.min("month"), F.max("month"), F.count(F.lit(1))).first()
-        w = weekday.agg(
-            F.min(F.col("year").cast("int")), F.max(F.col("year").cast("int")), F.count(F.lit(1))
-        ).first()
-        return cls(m[0], m[1], int(m[2]), w[0], w[1], int(w[2]))
+    """Scalars of the summaries that requests resolve against.
+
+    Each summary's scalars are fetched (one small aggregate job) only when a view
+    first needs them, so views over the monthly summary never scan for the weekday
+    profile.
+    """
+
+    def __init__(self, monthly: DataFrame, weekday: DataFrame):
+        self._monthly = monthly
+        self._weekday = weekday
+
+    @cached_property
+    def _month_row(self):
+        return self._monthly.agg(F.min("month"), F.max("month"), F.count(F.lit(1))).first()
+
+    @cached_property
+    def _year_row(self):
+        year = F.col("year").cast("int")
+        return self._weekday.agg(F.min(year), F.max(year), F.count(F.lit(1))).first()
+
+    @property
+    def first_month(self):
+        return self._month_row[0]
+
+    @property
+    def last_month(self):
+        return self._month_row[1]
+
+    @property
+    def monthly_rows(self) -> int:
+        return int(self._month_row[2])
+
+    @property
+    def first_year(self) -> int | None:
+        return self._year_row[0]
+
+    @property
+    def last_year(self) -> int | None:
+        return self._year_row[1]
+
+    @property
+    def weekday_rows(self) -> int:
+        return int(self._year_row[2])
 
     @property
     def month_span(self) -> int:
@@ -107,10 +133,11 @@ class RequestViews:
     """All per-request views over one monthly summary and one weekday profile."""
 
     def __init__(self, requests: DataFrame, monthly: DataFrame, weekday: DataFrame):
-        # Both summaries feed the bounds job and every view: materialise them once.
+        # Both summaries feed their bounds job and every view: materialise them once,
+        # on first use.
         self.monthly = materialize(monthly)
         self.weekday = materialize(weekday)
-        self.bounds = DataBounds.of(monthly, weekday)
+        self.bounds = DataBounds(self.monthly, self.weekday)
         self.resolved = resolve(requests, self.bounds)
 
     def release(self) -> None:
