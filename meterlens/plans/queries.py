@@ -449,3 +449,18 @@ def monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     monthly = summaries.monthly_summary(tables.readings(spark, data_dir), ordered=False)
     return fleet.monthly_utilisation(monthly, tables.registry(spark, data_dir))
+
+
+def site_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and site: meters with data, meter-days charged and energy."""
+    from meterlens.operators import fleet
+
+    monthly = summaries.monthly_summary(tables.readings(spark, data_dir), ordered=False)
+    return fleet.site_monthly_summary(monthly, tables.registry(spark, data_dir))
+
+
+def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered meter: readings dated outside its service dates."""
+    from meterlens.operators import fleet
+
+    return fleet.readings_outside_service(tables.readings(spark, data_dir), tables.registry(spark, data_dir))
