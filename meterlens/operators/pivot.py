@@ -85,7 +85,13 @@ class MonthByMeterTable:
     def grid(self) -> DataFrame:
         """Every month row with every meter column pair."""
         if self.n_meters == 0:
-            return self.months.select("year_no", "month_no", "row_no", F.lit(None).cast("string").alias(METER), F.lit(0).cast("long").alias("meter_pos")).limit(0)
+            return self.months.select(
+                "year_no",
+                "month_no",
+                "row_no",
+                F.lit(None).cast("string").alias(METER),
+                F.lit(0).cast("long").alias("meter_pos"),
+            ).limit(0)
         exploded = self.months.select(
             "year_no",
             "month_no",

@@ -124,28 +124,25 @@ def weekday_from_state(state: DataFrame) -> DataFrame:
     )
 
 
+def order_weekday(df: DataFrame) -> DataFrame:
+    """Sort weekday rows by meter, year and weekday ordinal (Sunday first), NULLs last."""
+    return df.orderBy(F.asc_nulls_last(METER), F.asc_nulls_last("year"), F.asc_nulls_last("day_no"))
+
+
 def weekday_order(readings: DataFrame, ordered: bool = True) -> DataFrame:
     """Positive energy per year text, weekday name and meter, with a weekday ordinal.
 
-    ``day_no`` is 1 for Sunday through 7 for Saturday; rows sort by meter, year and
-    weekday ordinal, NULLs last. The grouping runs on the integer year and weekday
-    ordinal, and the text columns are derived after the shuffle.
+    ``day_no`` is 1 for Sunday through 7 for Saturday. The grouping runs on the
+    integer year and weekday ordinal, and the text columns are derived after the
+    shuffle.
     """
     out = weekday_from_state(weekday_state(readings))
-    if ordered:
-        out = out.orderBy(
-            F.asc_nulls_last(METER), F.asc_nulls_last("year"), F.asc_nulls_last("day_no")
-        )
-    return out
+    return order_weekday(out) if ordered else out
 
 
 def weekday_usage(readings: DataFrame, ordered: bool = True) -> DataFrame:
     """The day-of-week profile: year, weekday name, meter and positive energy."""
-    out = weekday_order(readings, ordered=False)
-    if ordered:
-        out = out.orderBy(
-            F.asc_nulls_last(METER), F.asc_nulls_last("year"), F.asc_nulls_last("day_no")
-        )
+    out = weekday_order(readings, ordered=ordered)
     return out.select("year", "day_name", METER, USAGE)
 
 

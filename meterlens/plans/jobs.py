@@ -40,9 +40,7 @@ def read_monthly_summary(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_weekday_usage(spark: SparkSession, target: str) -> DataFrame:
-    return storage.read_latest(spark, target).orderBy(
-        F.asc_nulls_last(METER), F.asc_nulls_last("year"), F.asc_nulls_last("day_no")
-    )
+    return summaries.order_weekday(storage.read_latest(spark, target))
 
 
 @dataclass(frozen=True)
