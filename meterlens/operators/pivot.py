@@ -59,28 +59,50 @@ class MonthByMeterTable:
     def release(self) -> None:
         """Drop the persisted cells and key lists once the table's results are written."""
         self.cells.unpersist()
-        for name in ("meters", "months"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        if "_keys" in self.__dict__:
+            self._keys.unpersist()
 
     @cached_property
-    def meters(self) -> DataFrame:
-        """``meter_name, meter_pos`` for every column pair."""
-        return sequential_positions(self._names, [METER], "meter_pos").cache()
+    def _keys(self) -> DataFrame:
+        """Meter names and month keys numbered in one sorted pass.
+
+        Meters (kind 0) sort before months (kind 1), so a meter's position is its
+        rank among meters and a month's row number is its rank minus the number of
+        meters. One range sort and one ``zipWithIndex`` serve both lists.
+        """
+        meters = self._names.select(
+            F.lit(0).alias("_kind"), METER,
+            F.lit(None).cast("long").alias("year_no"), F.lit(None).cast("long").alias("month_no"),
+        )
+        months = self.cells.select("year_no", "month_no").distinct().select(
+            F.lit(1).alias("_kind"), F.lit(None).cast("string").alias(METER), "year_no", "month_no",
+        )
+        order = ["_kind", METER, "year_no", "month_no"]
+        return sequential_positions(meters.unionByName(months), order, "_pos").cache()
 
     @cached_property
-    def months(self) -> DataFrame:
-        """``year_no, month_no, row_no`` for every month row, months ascending."""
-        keys = self.cells.select("year_no", "month_no").distinct()
-        return sequential_positions(keys, ["year_no", "month_no"], "row_no").cache()
+    def _counts(self) -> dict[int, int]:
+        return {r["_kind"]: r["n"] for r in self._keys.groupBy("_kind").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     @cached_property
     def n_meters(self) -> int:
-        return self.meters.count()
+        return self._counts.get(0, 0)
 
     @cached_property
     def n_months(self) -> int:
-        return self.months.count()
+        return self._counts.get(1, 0)
+
+    @property
+    def meters(self) -> DataFrame:
+        """``meter_name, meter_pos`` for every column pair."""
+        return self._keys.where(F.col("_kind") == 0).select(METER, F.col("_pos").alias("meter_pos"))
+
+    @property
+    def months(self) -> DataFrame:
+        """``year_no, month_no, row_no`` for every month row, months ascending."""
+        return self._keys.where(F.col("_kind") == 1).select(
+            "year_no", "month_no", (F.col("_pos") - F.lit(self.n_meters)).alias("row_no")
+        )
 
     def grid(self) -> DataFrame:
         """Every month row with every meter column pair."""
