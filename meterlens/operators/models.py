@@ -74,9 +74,23 @@ def weekday_profile_clusters(readings: DataFrame, k: int = 2, seed: int = 7) ->
     """
     shares = weekday_shares(readings)
     weekday_share = sum([F.col(c) for c in SHARE_COLUMNS[1:6]], F.lit(0.0))
-    features = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(shares)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features).withColumn("weekday_share", weekday_share)
+    if shares.isEmpty():
+        return shares.select(
+            METER,
+            F.lit(None).cast("int").alias("cluster"),
+            F.lit(None).cast("string").alias("profile_kind"),
+            weekday_share.alias("weekday_share"),
+            *SHARE_COLUMNS,
+        )
+    # k-means needs at least k distinct profiles; a smaller fleet gets fewer clusters,
+    # and a fleet with a single profile is one cluster.
+    k = min(k, shares.select(*SHARE_COLUMNS).distinct().count())
+    if k < 2:
+        clustered = shares.withColumn("cluster", F.lit(0)).withColumn("weekday_share", weekday_share)
+    else:
+        features = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(shares)
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+        clustered = model.transform(features).withColumn("weekday_share", weekday_share)
     centre = clustered.groupBy("cluster").agg(F.avg("weekday_share").alias("_centre"))
     depot_cluster = centre.orderBy(F.desc("_centre"), "cluster").first()
     depot_id = depot_cluster["cluster"] if depot_cluster else -1

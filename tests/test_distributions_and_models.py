@@ -148,3 +148,17 @@ def test_sketched_active_meters_within_five_percent(spark, sf):
     sketch = {r.month: r.active_meters for r in approx.active_meters_by_month(readings, exact=False).collect()}
     assert set(exact) == set(sketch)
     assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_learned_views_on_tiny_and_empty_input(spark):
+    empty = spark.createDataFrame([], LOADED_READING_SCHEMA)
+    assert models.weekday_profile_clusters(empty).count() == 0
+    assert models.forecast_monthly_usage(models.monthly_history(empty)).count() == 0
+    assert models.unusual_readings(empty).count() == 0
+    # One made-up meter with two readings: fewer meters than clusters.
+    one = spark.createDataFrame(
+        [(T(2024, 1, 1, 9), "M", 3.0, T(2024, 1, 1, 10), 1), (T(2024, 1, 6, 9), "M", 2.0, T(2024, 1, 6, 10), 2)],
+        LOADED_READING_SCHEMA,
+    )
+    assert [r.profile_kind for r in models.weekday_profile_clusters(one).collect()] == ["depot-like"]
+    assert {r.model for r in models.forecast_monthly_usage(models.monthly_history(one)).collect()} == {"mean"}
