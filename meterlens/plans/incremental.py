@@ -31,6 +31,7 @@ from meterlens.functions.calendar import METER, USAGE
 from meterlens.functions.joins import size_checked_join
 from meterlens.operators import summaries
 from meterlens.plans import storage
+from meterlens.sources.readings import LOADED_READING_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -146,8 +147,9 @@ class IncrementalSummary:
         return version
 
     def published(self) -> DataFrame:
-        """The stored summary in its published columns."""
+        """The stored summary in its published columns (empty before the first merge)."""
         state = self.state()
         if state is None:
-            raise FileNotFoundError(f"no committed summary under {self.root}")
+            empty = self.spark.createDataFrame([], LOADED_READING_SCHEMA)
+            state = self.kind.state(empty.select("end_date_time", "meter_name", "total_usage_kwh"))
         return self.kind.publish(state)

@@ -62,7 +62,8 @@ def validate_readings(spark: SparkSession, source: str, target: str) -> Validati
     tagged = quality.tag_issues(read_loaded_readings(spark, source))
     version = storage.new_version(target)
     tagged.write.partitionBy("issue").parquet(f"{version}/tagged")
-    stored = spark.read.parquet(f"{version}/tagged")
+    # An empty input writes no partition folders, so the schema is given, not inferred.
+    stored = spark.read.schema(tagged.schema).parquet(f"{version}/tagged")
     stored.where(F.col("issue").isNotNull()).select(*quality.LOADED_COLUMNS, "issue").write.parquet(
         f"{version}/quarantine"
     )
