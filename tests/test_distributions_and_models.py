@@ -6,6 +6,7 @@ import math
 import os
 import random
 import unicodedata
+import warnings
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,25 @@ def test_learned_views_on_tiny_and_empty_input(spark):
     )
     assert [r.profile_kind for r in models.weekday_profile_clusters(one).collect()] == ["depot-like"]
     assert {r.model for r in models.forecast_monthly_usage(models.monthly_history(one)).collect()} == {"mean"}
+
+
+def test_request_cards_equal_single_range_totals(spark, sf):
+    from meterlens.operators import ranges, summaries, totals
+    from meterlens.operators.requests import RequestViews
+
+    readings = tables.readings(spark, sf)
+    monthly = summaries.monthly_summary(readings, ordered=False)
+    views = RequestViews(tables.requests(spark, sf), monthly, summaries.weekday_order(readings, ordered=False))
+    cards = {}
+    for r in views.usage_cards().collect():
+        cards.setdefault(r.request_id, set()).add((r.meter_name, r.charging_events, r.total_usage_kwh))
+    first = ranges.earliest_month(monthly)
+    for req in tables.requests(spark, sf).collect():
+        start = req.start_date or first
+        end = req.end_date or req.requested_at.date()
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            want = {(t.meter_name, t.charging_events, t.total_usage_kwh)
+                    for t in totals.meter_totals(ranges.filter_month_range(monthly, start, end)).collect()}
+        assert cards.get(req.request_id, set()) == want, req.request_id
+    views.release()
