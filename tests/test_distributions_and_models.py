@@ -18,6 +18,10 @@ from meterlens.sources.readings import LOADED_READING_SCHEMA
 T = dt.datetime
 
 
+def _nan_safe(v):
+    return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+
 def _rank_ok(values, got, q, tol=0.01):
     """Whether ``got`` sits within ``tol * n`` ranks of the exact rank ceil(q * n)."""
     values = sorted(values)
@@ -185,3 +189,26 @@ def test_request_cards_equal_single_range_totals(spark, sf):
                     for t in totals.meter_totals(ranges.filter_month_range(monthly, start, end)).collect()}
         assert cards.get(req.request_id, set()) == want, req.request_id
     views.release()
+
+
+def test_request_series_equal_single_view_series(spark, sf):
+    from meterlens.operators import ranges, series, summaries
+    from meterlens.operators.requests import RequestViews
+
+    readings = tables.readings(spark, sf)
+    monthly = summaries.monthly_summary(readings, ordered=False)
+    views = RequestViews(tables.requests(spark, sf), monthly, summaries.weekday_order(readings, ordered=False))
+    got = {}
+    for r in views.trailing_series().collect():
+        got.setdefault(r.request_id, set()).add((r.month, r.meter_name, _nan_safe(r.total_usage_kwh), r.selected))
+    first = ranges.earliest_month(monthly)
+    for req in tables.requests(spark, sf).collect():
+        start = req.start_date or first
+        end = req.end_date or req.requested_at.date()
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            s = series.usage_series(ranges.filter_month_range(monthly, start, end))
+        view = series.flag_selected(series.trailing_months(s, req.requested_at), req.chosen_meters)
+        want = {(r.month, r.meter_name, _nan_safe(r.total_usage_kwh), r.selected) for r in view.collect()}
+        assert got.get(req.request_id, set()) == want, req.request_id
+    views.release()
