@@ -2,8 +2,8 @@
 
 A word's probability is that of its class given the words before it, times its own within
 the class. Frequent words are classes of their own, the others share one by their ending.
-The class follows a softmax over hashed features: the last three words' classes, one by
-one (skips) and the last two together (n-gram). All training texts are passed over in
+The class follows a softmax over hashed features: the classes of the last word, of the one
+before it (a skip) and of both together (an n-gram). All training texts are passed over in
 parallel; tasks update the weights by gradients, and their weights are averaged after
 each pass.
 
@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.common import stored, text_or_empty
 
-CHUNK_TOKENS = 500_000
-# Classes of frequent words, all classes, and rows of the weight table.
-FREQUENT, CLASSES, ROWS = 95, 128, 4_096
+CHUNK_TOKENS = 1_500_000
+# Classes of frequent words and of endings, and rows of the weight table.
+FREQUENT, ENDINGS, ROWS = 192, 64, 2_048
+CLASSES = FREQUENT + ENDINGS
 PASSES, BATCH, RATE = 2, 2_048, 0.3
 # Weight rows that travel together when weights are averaged.
-ROW_BLOCK = 256
+ROW_BLOCK = 64
+AVERAGED_TOGETHER = 64
 # The end of a text stands for a word; no other word is empty.
 END = b""
 
@@ -45,10 +47,11 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = np.repeat(np.array(training, bool), lengths)
         words = list(vocabulary)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        endings = np.fromiter((sum(w[-2:]) % (CLASSES - FREQUENT) for w in words), np.uint8, len(words))
+        # A word's number ends with the class of its last two bytes.
+        hashes = hashes & ~np.uint64(ENDINGS - 1) | np.fromiter((sum(w[-2:]) % ENDINGS for w in words), np.uint64, len(words))
         counts = np.bincount(places[learned], minlength=len(words)).astype(np.uint32)
-        binary = [pa.array([x.tobytes()], pa.binary()) for x in (lengths, places, hashes, endings, counts)]
-        return pa.RecordBatch.from_arrays([pa.array([ids], pa.list_(kind)), pa.array([training]), *binary], names=list("abcdefg"))
+        binary = [pa.array([x.tobytes()], pa.binary()) for x in (lengths, places, hashes, counts)]
+        return pa.RecordBatch.from_arrays([pa.array([ids], pa.list_(kind)), pa.array([training]), *binary], names=list("abcdef"))
 
     def fresh():
         return [], [], [], defaultdict(count().__next__)
@@ -73,10 +76,10 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for number, hashes, endings, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes, endings, counts = (np.frombuffer(x, t) for x, t in ((hashes, np.int64), (endings, np.uint8), (counts, np.uint32)))
-            arrays = [np.full(len(hashes), number), np.arange(len(hashes)), hashes, endings.astype(np.int64), counts.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=list("abcde"))
+        for number, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes, counts = np.frombuffer(hashes, np.int64), np.frombuffer(counts, np.uint32).astype(np.int64)
+            arrays = [np.full(len(hashes), number), np.arange(len(hashes)), hashes, counts]
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=list("abcd"))
 
 
 @dataclass
@@ -91,8 +94,8 @@ class Model:
     class_tokens: np.ndarray | None = None
     class_words: np.ndarray | None = None
 
-    def classes_of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        found = FREQUENT + endings.astype(np.int64)
+    def classes_of(self, hashes: np.ndarray) -> np.ndarray:
+        found = FREQUENT + (hashes & (ENDINGS - 1))
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
             found = np.where(self.frequent[at] == hashes, self.classes[at], found)
@@ -100,11 +103,11 @@ class Model:
 
 
 def contexts(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One number for the classes of the three words before each word; ``CLASSES`` before a text."""
+    """One number for the classes of the two words before each word; ``CLASSES`` before a text."""
     starts = np.cumsum(lengths) - lengths
     place = np.arange(len(classes)) - np.repeat(starts, lengths)
     number = np.zeros(len(classes), np.int64)
-    for back in (1, 2, 3):
+    for back in (1, 2):
         before = np.full(len(classes), CLASSES, np.int64)
         inside = np.flatnonzero(place >= back)
         before[inside] = classes[inside - back]
@@ -113,12 +116,12 @@ def contexts(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def feature_rows(number: np.ndarray) -> np.ndarray:
-    """Weight rows of a context: the bias, each of the three classes, and the last two together."""
+    """Weight rows of a context: the bias, each of the two classes, and both together."""
     base = CLASSES + 1
-    last, second, third = number // (base * base), number // base % base, number % base
-    singles = 1 + 3 * base
+    last, second = number // base, number % base
+    singles = 1 + 2 * base
     pair = singles + (last * 1_000_003 + second * 7_919) % (ROWS - singles)
-    return np.stack([np.zeros_like(last), 1 + last, 1 + base + second, 1 + 2 * base + third, pair], axis=1)
+    return np.stack([np.zeros_like(last), 1 + last, 1 + base + second, pair], axis=1)
 
 
 def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -163,12 +166,12 @@ def _trained(shared):
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares, seen = None, None, 0
         for batch in batches:
-            for training, lengths, places, hashes, endings in zip(*(c.to_pylist() for c in batch.columns)):
+            for training, lengths, places, hashes in zip(*(c.to_pylist() for c in batch.columns)):
                 model = shared.value
                 if weights is None:
                     weights, squares = model.weights.copy(), np.full_like(model.weights, 1.0)
                 lengths, places = np.frombuffer(lengths, np.int32), np.frombuffer(places, np.uint32)
-                classes = model.classes_of(np.frombuffer(hashes, np.int64), np.frombuffer(endings, np.uint8))[places]
+                classes = model.classes_of(np.frombuffer(hashes, np.int64))[places]
                 learned = np.repeat(np.array(training, bool), lengths)
                 if learned.any():
                     descend(weights, squares, contexts(classes, lengths)[learned], classes[learned])
@@ -182,7 +185,7 @@ def _trained(shared):
 
 
 def _averaged(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running sums of the blocks that meet in a task."""
+    """Averages of the blocks that meet in a task, by the training words behind them."""
     sums: dict[int, list] = {}
     for batch in blocks:
         for block, seen, weights in zip(*(c.to_pylist() for c in batch.columns)):
@@ -190,8 +193,10 @@ def _averaged(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             entry[0] += seen
             entry[1] = entry[1] + np.frombuffer(weights, np.float32).astype(float) * seen
     if sums:
-        averages = [(total / seen).astype(np.float32).tobytes() for seen, total in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(averages, pa.binary())], names=["block", "weights"])
+        seen = [entry[0] for entry in sums.values()]
+        averages = [(total / words).astype(np.float32).tobytes() for words, total in sums.values()]
+        arrays = [pa.array(list(sums), pa.int64()), pa.array(seen, pa.int64()), pa.array(averages, pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["block", "seen", "weights"])
 
 
 def _train(chunks: DataFrame, counts: DataFrame) -> Model:
@@ -200,7 +205,7 @@ def _train(chunks: DataFrame, counts: DataFrame) -> Model:
     order = np.argsort(top["word"].to_numpy(np.int64))
     model = Model(top["word"].to_numpy(np.int64)[order], order.astype(np.int64), np.zeros((ROWS, CLASSES), np.float32))
     rest = counts.where(~F.col("word").isin([int(w) for w in model.frequent])) if len(top) else counts
-    totals = rest.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
+    totals = rest.groupBy(F.col("word").bitwiseAND(ENDINGS - 1).alias("ending")).agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
     model.class_tokens, model.class_words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     model.class_tokens[FREQUENT + totals["ending"].to_numpy(np.int64)] = totals["tokens"]
     model.class_words[FREQUENT + totals["ending"].to_numpy(np.int64)] = totals["words"]
@@ -210,10 +215,12 @@ def _train(chunks: DataFrame, counts: DataFrame) -> Model:
     model.weights[0] = np.log(shares / shares.sum())
     for _ in range(PASSES):
         shared = spark.sparkContext.broadcast(model)
-        parts = chunks.select("training", "lengths", "places", "hashes", "endings").mapInArrow(
-            _trained(shared), "block long, seen long, weights binary"
-        )
-        averages = parts.repartition("block").mapInArrow(_averaged, "block long, weights binary").collect()
+        schema = "block long, seen long, weights binary"
+        parts = chunks.select("training", "lengths", "places", "hashes").mapInArrow(_trained(shared), schema)
+        # Averaging in groups first keeps the number of blocks that meet in a task low.
+        groups = parts.withColumn("group", F.spark_partition_id() % AVERAGED_TOGETHER).repartition("block", "group")
+        groups = groups.drop("group").mapInArrow(_averaged, schema)
+        averages = groups.repartition("block").mapInArrow(_averaged, schema).collect()
         for row in averages:
             at = row["block"] * ROW_BLOCK
             model.weights[at : at + ROW_BLOCK] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
@@ -228,10 +235,10 @@ def _scored(shared, kind: pa.DataType):
             return pa.table([pa.array([], k) for k in kinds], names=names)
         model, row = shared.value, chunk.to_pylist()[0]
         lengths, places = np.frombuffer(row["lengths"], np.int32), np.frombuffer(row["places"], np.uint32)
-        hashes, endings = np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["endings"], np.uint8)
+        hashes = np.frombuffer(row["hashes"], np.int64)
         counts = np.zeros(len(hashes), np.int64)
         counts[known["place"].to_numpy()] = known["count"].to_numpy()
-        word_class = model.classes_of(hashes, endings)
+        word_class = model.classes_of(hashes)
         share = (counts + 1.0) / (model.class_tokens + model.class_words + 1.0)[word_class]
         within = np.where(word_class < FREQUENT, 0.0, np.log10(share))
         base = np.log10((counts + 1.0) / (model.tokens + model.words + 1.0))
@@ -267,20 +274,14 @@ def score_texts(docs: DataFrame, id_column: str, text: str, training: str) -> Da
     from pyspark.sql.pandas.types import to_arrow_type
 
     kind = docs.schema[id_column].dataType
-    schema = (
-        f"ids array<{kind.simpleString()}>, training array<boolean>, lengths binary, places binary, hashes binary, "
-        "endings binary, counts binary"
-    )
+    schema = f"ids array<{kind.simpleString()}>, training array<boolean>, lengths binary, places binary, hashes binary, counts binary"
     columns = [F.col(id_column), F.col(training), text_or_empty(text)]
     chunks = docs.select(*columns).mapInArrow(_encoded, schema)
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-    words = chunks.select("chunk", "hashes", "endings", "counts").mapInArrow(
-        _vocabularies, "chunk long, place long, word long, ending long, count long"
-    )
-    counts = words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"), F.min("ending").alias("ending"))
-    counts = stored(counts, "words")
+    words = chunks.select("chunk", "hashes", "counts").mapInArrow(_vocabularies, "chunk long, place long, word long, count long")
+    counts = stored(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), "words")
     shared = docs.sparkSession.sparkContext.broadcast(_train(chunks, counts))
     known = words.select("chunk", "place", "word").join(counts.select("word", "count"), "word").select("chunk", "place", "count")
-    payload = chunks.select("chunk", "ids", "lengths", "places", "hashes", "endings")
+    payload = chunks.select("chunk", "ids", "lengths", "places", "hashes")
     result = f"id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return known.groupBy("chunk").cogroup(payload.groupBy("chunk")).applyInArrow(_scored(shared, to_arrow_type(kind)), result)
