@@ -52,8 +52,9 @@ def month_no(day: str | Column) -> Column:
 
 
 def year_text(year: str | Column) -> Column:
-    """A year number written as four-digit text ('2024')."""
-    return F.lpad(col(year).cast("string"), 4, "0")
+    """A year number written with at least four digits ('2024')."""
+    text = col(year).cast("string")
+    return F.when(F.length(text) < 4, F.lpad(text, 4, "0")).otherwise(text)
 
 
 def day_no(day: str | Column) -> Column:
@@ -111,13 +112,15 @@ def zero_if_missing(usage: str | Column = USAGE) -> Column:
 
 
 def exact_sum(x: str | Column) -> Column:
-    """Aggregate: sum of finite energies carried out in decimal, then as a double.
+    """Aggregate: sum of energies carried out in decimal, then as a double.
 
     Energies have at most three decimals, so summing them as DECIMAL(38, 6) is exact
     and independent of the order rows reach the aggregate. Rounding a total to cents
-    then depends only on the data, not on how Spark partitioned it.
+    then depends only on the data, not on how Spark partitioned it. An energy too large
+    for that type, such as infinity, makes the total a plain sum of doubles.
     """
-    return F.sum(col(x).cast("decimal(38,6)")).cast("double")
+    exact = col(x).cast("decimal(38,6)")
+    return F.when(F.bool_or(exact.isNull() & col(x).isNotNull()), F.sum(col(x))).otherwise(F.sum(exact).cast("double"))
 
 
 def round_half_even_2(x: str | Column) -> Column:

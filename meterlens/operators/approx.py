@@ -36,23 +36,16 @@ def usage_percentiles(readings: DataFrame, accuracy: int = SKETCH_ACCURACY) -> D
     )
 
 
-def active_meters_by_month(readings: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def active_meters_by_month(readings: DataFrame) -> DataFrame:
     """Per month: the number of distinct meters that charged.
 
-    By default the count is exact: the (month, meter) pairs are first reduced
-    map-side, and the pair set is small (months times fleet size), so counting it
-    costs little and is exact at any fleet size. With ``exact=False`` each month gets
-    a HyperLogLog++ sketch with relative standard deviation ``rsd`` instead, one
-    aggregation without the pair shuffle, for fleets of millions of meters.
+    The count is exact: the (month, meter) pairs are first reduced map-side, and the
+    pair set is small (months times fleet size), so counting it costs little.
     """
     charging = readings.where(
         F.col(TIME).isNotNull() & F.col(METER).isNotNull() & is_positive(USAGE)
     )
     month = month_start(TIME).alias("month")
-    if not exact:
-        return charging.groupBy(month).agg(
-            F.approx_count_distinct(METER, rsd).cast("double").alias("active_meters")
-        )
     pairs = charging.select(month, F.col(METER)).distinct()
     return pairs.groupBy("month").agg(F.count(F.lit(1)).cast("double").alias("active_meters"))
 

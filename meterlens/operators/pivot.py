@@ -10,7 +10,7 @@ meters) and ``row_no`` the row's position. Totals are told apart by ``col_kind``
 with the totals.
 
 The grid of every month with every meter is the table's own shape. It is generated
-by exploding meter positions per month and joining the meter list on position, an
+by exploding row numbers per meter and joining the month list on them, an
 equi-join whose work is linear in the number of cells; no cartesian product is
 planned. Zero fill is not gap fill: a month with no readings has no row, and a
 meter with none in the range has no columns.
@@ -42,8 +42,8 @@ class MonthByMeterTable:
     ``monthly`` is a monthly summary already restricted to the chosen range. The
     meter list defaults to the meters present; ``meters`` may instead give a fixed
     column list (for example every registered meter), in which case only those
-    meters' rows are used. The cleaned cells are materialised once and the small key
-    lists are cached, because every part of the table joins against them.
+    meters' rows are used. The cleaned cells and the small key lists are written once,
+    because every part of the table joins against them.
     """
 
     def __init__(self, monthly: DataFrame, meters: DataFrame | None = None):
@@ -56,12 +56,6 @@ class MonthByMeterTable:
         self.cells = materialize(cells)
         self._names = self.cells.select(METER).distinct() if meters is None else names
 
-    def release(self) -> None:
-        """Drop the persisted cells and key lists once the table's results are written."""
-        self.cells.unpersist()
-        if "_keys" in self.__dict__:
-            self._keys.unpersist()
-
     @cached_property
     def _keys(self) -> DataFrame:
         """Meter names and month keys numbered in one sorted pass.
@@ -78,7 +72,7 @@ class MonthByMeterTable:
             F.lit(1).alias("_kind"), F.lit(None).cast("string").alias(METER), "year_no", "month_no",
         )
         order = ["_kind", METER, "year_no", "month_no"]
-        return sequential_positions(meters.unionByName(months), order, "_pos").cache()
+        return materialize(sequential_positions(meters.unionByName(months), order, "_pos"))
 
     @cached_property
     def _counts(self) -> dict[int, int]:
@@ -114,15 +108,15 @@ class MonthByMeterTable:
                 F.lit(None).cast("string").alias(METER),
                 F.lit(0).cast("long").alias("meter_pos"),
             ).limit(0)
-        exploded = self.months.select(
-            "year_no",
-            "month_no",
-            "row_no",
-            F.explode(F.sequence(F.lit(1).cast("long"), F.lit(self.n_meters).cast("long"))).alias(
-                "meter_pos"
-            ),
+        # Months are expanded per meter, with meters dealt over a fixed number of tasks:
+        # there are few months, and one task would otherwise make the whole grid.
+        tasks = int(self.cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        exploded = self.meters.repartition(min(tasks, self.n_meters), "meter_pos").select(
+            METER,
+            "meter_pos",
+            F.explode(F.sequence(F.lit(1).cast("long"), F.lit(self.n_months).cast("long"))).alias("row_no"),
         )
-        return exploded.join(self.meters, "meter_pos")
+        return exploded.join(self.months, "row_no").select("year_no", "month_no", "row_no", METER, "meter_pos")
 
     def cells_with_gaps(self) -> DataFrame:
         """One row per grid cell; both measures NULL where the meter has no row that month."""
@@ -269,7 +263,7 @@ def weekday_facets(weekday: DataFrame) -> DataFrame:
     """
     rows = weekday.where(F.col("year").isNotNull())
     groups = rows.select(METER, "day_name", "day_no").distinct()
-    years = sequential_positions(rows.select("year").distinct(), ["year"], "year_pos").cache()
+    years = materialize(sequential_positions(rows.select("year").distinct(), ["year"], "year_pos"))
     n_years = years.count()
     if n_years == 0:
         return rows.select(METER, "day_no", "day_name", "year", USAGE).limit(0)

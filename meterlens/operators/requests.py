@@ -140,11 +140,6 @@ class RequestViews:
         self.bounds = DataBounds(self.monthly, self.weekday)
         self.resolved = resolve(requests, self.bounds)
 
-    def release(self) -> None:
-        """Drop the persisted summaries once the views' results are written."""
-        self.monthly.unpersist()
-        self.weekday.unpersist()
-
     def _join_months(self, months: DataFrame, dim: DataFrame) -> DataFrame:
         return size_checked_join(
             months, dim, ["month"], self.bounds.monthly_rows, spread_by=["request_id"]

@@ -7,9 +7,9 @@ union again. Late rows simply update the (month, meter) or (year, weekday, meter
 group they fall in, however old.
 
 State and the list of batches a run merged are written into one version folder and
-committed together (see :mod:`meterlens.plans.storage`). A run that stops before
-committing leaves nothing that counts: the next run starts again from the last
-committed state and merges the same batches once.
+committed together under the number after the commit they build on. A number can be
+taken once, so of two runs that overlap one commits and the other starts again from
+the new state. A run that stops before committing leaves nothing that counts.
 
 Mergeable state:
 
@@ -20,14 +20,13 @@ Mergeable state:
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.functions.calendar import METER, USAGE
+from meterlens.functions.calendar import METER, USAGE, ntz_literal
 from meterlens.functions.joins import size_checked_join
 from meterlens.operators import summaries
 from meterlens.plans import storage
@@ -65,7 +64,7 @@ class IncrementalSummary:
         self.kind = kind
 
     def _versions(self) -> list[str]:
-        return storage.committed_versions(self.spark, self.root)
+        return storage.numbered_versions(self.spark, self.root)
 
     def merged_batches(self) -> DataFrame:
         """``batch_id, loaded_at`` of every batch merged by a committed run."""
@@ -78,27 +77,13 @@ class IncrementalSummary:
         versions = self._versions()
         return self.spark.read.parquet(f"{versions[-1]}/state") if versions else None
 
-    def landed_since(self, grace: dt.timedelta) -> dt.datetime | None:
-        """The newest merged landing time minus ``grace`` (None before the first run)."""
-        newest = self.merged_batches().agg(F.max("loaded_at")).first()[0]
-        return None if newest is None else newest - grace
-
-    def pending_batches(
-        self, readings: DataFrame, max_batches: int | None = None, grace: dt.timedelta | None = None
-    ) -> DataFrame:
+    def pending_batches(self, readings: DataFrame, max_batches: int | None = None) -> DataFrame:
         """Batches present in ``readings`` that no committed run has merged, oldest first.
 
-        Without ``grace`` every stored batch id is compared with the merged ones, which
-        is exact whatever order batches landed in. With ``grace``, only rows that
-        landed after the newest merged batch minus ``grace`` are considered; the bound
-        on ``loaded_at`` reaches the scan, so a run reads only the recent part of a
-        table partitioned or sorted by landing time.
+        Every stored batch id is compared with the merged ones, so batches count
+        whatever order they landed in.
         """
         merged = self.merged_batches().select("batch_id")
-        if grace is not None:
-            since = self.landed_since(grace)
-            if since is not None:
-                readings = readings.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
         batches = readings.select("batch_id", "loaded_at").distinct()
         pending = batches.join(merged, "batch_id", "left_anti")
         if max_batches is not None:
@@ -110,18 +95,16 @@ class IncrementalSummary:
         readings: DataFrame,
         max_batches: int | None = None,
         before_commit: Callable[[str], None] | None = None,
-        grace: dt.timedelta | None = None,
     ) -> str | None:
         """Merge pending batches of ``readings`` (all five stored columns).
 
         ``max_batches`` bounds the batches one run takes, in ``loaded_at`` order.
         ``before_commit`` is called with the written, not yet committed version
-        folder; ``grace`` narrows the search for new batches (see
-        :meth:`pending_batches`). Returns the committed version, or None when nothing
-        was pending.
+        folder. Returns the committed version, or None when nothing was pending.
         """
+        base = self._versions()
         version = storage.new_version(self.root)
-        pending = self.pending_batches(readings, max_batches, grace)
+        pending = self.pending_batches(readings, max_batches)
         pending.write.parquet(f"{version}/batches")
         taken = self.spark.read.parquet(f"{version}/batches")
         if taken.isEmpty():
@@ -130,20 +113,21 @@ class IncrementalSummary:
         # All rows of a batch share its landing time, so the earliest landing time of
         # the taken batches bounds the rows to read; the bound reaches the scan.
         first_landed = taken.agg(F.min("loaded_at")).first()[0]
-        recent = readings.where(F.col("loaded_at") >= F.lit(first_landed).cast("timestamp_ntz"))
+        recent = readings.where(F.col("loaded_at") >= ntz_literal(first_landed))
         # The batch list is counted: broadcast when small, else salted, so a batch
         # holding a large share of the rows is still read by many tasks.
         rows = size_checked_join(
             recent, ids, ["batch_id"], ids.count(), spread_by=["end_date_time", "meter_name"], how="left_semi"
         )
         delta = self.kind.state(rows)
-        previous = self.state()
+        previous = self.spark.read.parquet(f"{base[-1]}/state") if base else None
         combined = delta if previous is None else previous.unionByName(delta)
         merged = combined.groupBy(*self.kind.keys).agg(*_MERGES[self.kind.merge]())
         merged.write.parquet(f"{version}/state")
         if before_commit is not None:
             before_commit(version)
-        storage.commit(self.spark, version)
+        if not storage.commit_numbered(self.spark, self.root, len(base) + 1, version):
+            return self.refresh(readings, max_batches, before_commit)
         return version
 
     def published(self) -> DataFrame:

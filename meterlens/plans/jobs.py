@@ -9,12 +9,13 @@ readers see either the previous or the new version, never a partial one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.functions.calendar import METER, USAGE
+from meterlens.functions.calendar import METER, USAGE, ntz_literal
 from meterlens.functions.joins import size_checked_join
 from meterlens.operators import quality, summaries
 from meterlens.operators.pivot import MonthByMeterTable
@@ -120,12 +121,13 @@ def load_reading_exports(
     parsed = export_lines.parse_lines(export_lines.unique_lines(fresh))
     version = storage.new_version(readings_root)
     landed = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    batch = int(landed.strftime("%Y%m%d%H%M%S"))
+    # Unique however close together loads run.
+    batch = uuid.uuid4().int >> 65
     parsed.write.parquet(f"{version}/parsed")
     stored = spark.read.parquet(f"{version}/parsed")
     export_lines.accepted(stored).select(
         *export_lines.ACCEPTED_COLUMNS,
-        F.lit(landed).cast("timestamp_ntz").alias("loaded_at"),
+        ntz_literal(landed).alias("loaded_at"),
         F.lit(batch).cast("long").alias("batch_id"),
     ).write.parquet(f"{version}/readings")
     export_lines.rejected(stored).write.parquet(f"{version}/quarantine")
@@ -195,7 +197,7 @@ def export_summary_csv(table: MonthByMeterTable, path: str) -> str:
 
     Returns the path of the written CSV part file inside ``path``.
     """
-    lines = totals_csv_lines(table).orderBy("row_no").coalesce(1).select("line")
+    lines = totals_csv_lines(table).repartition(1).sortWithinPartitions("row_no").select("line")
     lines.write.mode("errorifexists").text(path)
     spark = table.cells.sparkSession
     p, fs = storage._fs(spark, path)

@@ -63,7 +63,6 @@ def run_page(spark: SparkSession, readings: DataFrame, request: PageRequest, fol
         path = f"{folder}/{name}"
         df.write.parquet(path)
         out.append((name, spark.read.parquet(path).count(), path))
-    table.release()
     storage.commit(spark, folder)
     return spark.createDataFrame(out, "section string, rows bigint, path string")
 

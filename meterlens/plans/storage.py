@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -83,6 +84,36 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return version
 
 
+def commit_numbered(spark: SparkSession, root: str, number: int, version: str) -> bool:
+    """Make ``version`` the ``number``-th commit of ``root``; False if another run was first.
+
+    The commit is a file that can be created only once and holds the version's name.
+    """
+    path, fs = _fs(spark, f"{root.rstrip('/')}/commits/{number:010d}")
+    try:
+        out = fs.create(path, False)
+    except Py4JJavaError:
+        if fs.exists(path):
+            return False
+        raise
+    out.write(bytearray(version.rsplit("/", 1)[-1].encode()))
+    out.close()
+    return True
+
+
+def numbered_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders of the numbered commits of ``root``, in order."""
+    folder, fs = _fs(spark, f"{root.rstrip('/')}/commits")
+    if not fs.exists(folder):
+        return []
+    versions = []
+    for status in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()):
+        file = fs.open(status.getPath())
+        versions.append(f"{root.rstrip('/')}/{spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, 'UTF-8')}")
+        file.close()
+    return versions
+
+
 def read_latest(spark: SparkSession, root: str, part: str = "data", fmt: str = "parquet") -> DataFrame:
     """The newest committed version of a published table."""
     version = latest_version(spark, root)

@@ -28,6 +28,7 @@ from meterlens.functions.calendar import (
     charging_day_mask,
     days_in_mask,
     month_start,
+    ntz_literal,
     zero_if_missing,
 )
 from meterlens.operators import quality, summaries
@@ -185,33 +186,27 @@ def start_load_exports(
     output: str,
     checkpoint: str,
     available_now: bool = False,
-    redelivery_window: dt.timedelta | None = None,
 ) -> StreamingQuery:
     """Parse arriving export lines once per (file, line): accepted and quarantined parts.
 
+    Accepted lines are stored as readings with their landing time and load batch, beside
+    a record of the files they came from.
+
     The de-duplication state lives in the checkpoint, so a re-delivered file or a
-    restart after a stop loads nothing twice. By default every (file, line) key is
-    kept for good, which is exact whatever the delay of a re-delivery. Every line of a
-    file, and of its copies, carries the file's ``exported_at``; with
-    ``redelivery_window`` the keys are kept only that long past it (a watermark on
-    ``exported_at``), which bounds the state and stays exact for copies arriving
-    within the window.
+    restart after a stop loads nothing twice. Every (file, line) key is kept for good,
+    so old files count whenever they arrive.
     """
-    keys = ["export_file", "line_no"]
-    if redelivery_window is None:
-        unique = lines.dropDuplicates(keys)
-    else:
-        # Watermarks need a zoned timestamp; copies of a file share exported_at and so
-        # the same event time, whatever the session zone.
-        seconds = int(redelivery_window.total_seconds())
-        timed = lines.withColumn("_exported", F.col("exported_at").cast("timestamp"))
-        unique = (
-            timed.withWatermark("_exported", f"{seconds} seconds")
-            .dropDuplicatesWithinWatermark(keys)
-            .drop("_exported")
-        )
-    parsed = export_lines.parse_lines(unique)
-    sink = ChangelogSink(output, {"readings": export_lines.accepted, "quarantine": export_lines.rejected})
+    parsed = export_lines.parse_lines(lines.dropDuplicates(["export_file", "line_no"]))
+
+    def landed(batch: DataFrame) -> DataFrame:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        number = F.lit(uuid.uuid4().int >> 65).cast("long")
+        return export_lines.accepted(batch).withColumns({"loaded_at": ntz_literal(now), "batch_id": number})
+
+    def files(batch: DataFrame) -> DataFrame:
+        return batch.select("export_file").distinct()
+
+    sink = ChangelogSink(output, {"readings": landed, "quarantine": export_lines.rejected, "files": files})
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(sink).queryName(_query_name("load_exports"))
     if available_now:

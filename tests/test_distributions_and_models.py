@@ -147,14 +147,6 @@ def test_unusual_readings_flag_injected_problems(spark):
     assert len(flagged) == 6
 
 
-def test_sketched_active_meters_within_five_percent(spark, sf):
-    readings = tables.readings(spark, sf)
-    exact = {r.month: r.active_meters for r in approx.active_meters_by_month(readings).collect()}
-    sketch = {r.month: r.active_meters for r in approx.active_meters_by_month(readings, exact=False).collect()}
-    assert set(exact) == set(sketch)
-    assert all(abs(sketch[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
-
-
 def test_learned_views_on_tiny_and_empty_input(spark):
     empty = spark.createDataFrame([], LOADED_READING_SCHEMA)
     assert models.weekday_profile_clusters(empty).count() == 0
@@ -188,7 +180,6 @@ def test_request_cards_equal_single_range_totals(spark, sf):
             want = {(t.meter_name, t.charging_events, t.total_usage_kwh)
                     for t in totals.meter_totals(ranges.filter_month_range(monthly, start, end)).collect()}
         assert cards.get(req.request_id, set()) == want, req.request_id
-    views.release()
 
 
 def test_request_series_equal_single_view_series(spark, sf):
@@ -211,4 +202,3 @@ def test_request_series_equal_single_view_series(spark, sf):
         view = series.flag_selected(series.trailing_months(s, req.requested_at), req.chosen_meters)
         want = {(r.month, r.meter_name, _nan_safe(r.total_usage_kwh), r.selected) for r in view.collect()}
         assert got.get(req.request_id, set()) == want, req.request_id
-    views.release()

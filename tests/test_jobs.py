@@ -5,11 +5,13 @@ import csv
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlens.operators import pivot, summaries
+from meterlens.operators.pivot import MonthByMeterTable
 from meterlens.plans import jobs, storage
 from meterlens.plans.incremental import MONTHLY, WEEKDAY, IncrementalSummary
 from meterlens.sources import exports
@@ -150,7 +152,7 @@ def test_incremental_refresh_survives_a_stopped_run(spark, kind):
     with pytest.raises(Stop):
         summary.refresh(loaded, before_commit=_stop)
     summary.refresh(loaded, max_batches=1)
-    summary.refresh(loaded, grace=dt.timedelta(days=1))
+    summary.refresh(loaded)
     assert summary.refresh(loaded) is None
     readings = loaded.select("end_date_time", "meter_name", "total_usage_kwh")
     if kind is MONTHLY:
@@ -162,6 +164,49 @@ def test_incremental_refresh_survives_a_stopped_run(spark, kind):
     )
 
 
+def test_overlapping_refreshes_lose_no_batch(spark):
+    loaded = _loaded(spark, BATCHES)
+    root = f"{scratch()}/summary"
+    other = IncrementalSummary(spark, root, MONTHLY)
+    summary = IncrementalSummary(spark, root, MONTHLY)
+    runs = []
+
+    def overtake(_):
+        if not runs:
+            runs.append(other.refresh(loaded.where(F.col("batch_id") <= 1)))
+
+    summary.refresh(loaded, before_commit=overtake)
+    want = summaries.monthly_summary(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
+    assert runs[0] is not None
+    assert sorted(map(repr, map(tuple, summary.published().collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_refresh_reads_all_rows_west_of_the_session_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        loaded = _loaded(spark, BATCHES)
+        summary = IncrementalSummary(spark, f"{scratch()}/summary", MONTHLY)
+        summary.refresh(loaded)
+        want = summaries.monthly_summary(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
+        assert summary.published().count() == want.count() > 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_pivot_sees_readings_that_land_between_two_runs(spark):
+    folder = f"{scratch()}/readings"
+    row = (dt.datetime(2024, 3, 1, 10), "A", 10.0)
+    schema = "end_date_time timestamp_ntz, meter_name string, total_usage_kwh double"
+    totals = []
+    for _ in range(2):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+        monthly = summaries.monthly_summary(spark.read.parquet(folder))
+        totals.append(MonthByMeterTable(monthly).total_row().first().total_usage_kwh)
+    assert totals == [10.0, 20.0]
+
+
 def test_stream_restart_counts_each_row_once(spark):
     folder, out, ckpt = scratch(), scratch(), scratch()
     loaded = _loaded(spark, BATCHES)
@@ -248,8 +293,7 @@ def test_validation_publishes_both_halves_and_counts(spark):
     assert storage.is_committed(spark, result.version)
 
 
-@pytest.mark.parametrize("window", [None, dt.timedelta(days=30)])
-def test_stream_export_loader_loads_redelivered_files_once(spark, window):
+def test_stream_export_loader_loads_redelivered_files_once(spark):
     # Made-up export files: file 2 is delivered twice, in a later arrival.
     rows = [
         ("g/1.csv", 1, "2024-03-01 10:00:00", "A", "1.5", T(2024, 3, 2)),
@@ -261,7 +305,7 @@ def test_stream_export_loader_loads_redelivered_files_once(spark, window):
     lines.coalesce(1).write.parquet(f"{folder}/chunk-1")
     lines.where(F.col("export_file") == "g/2.csv").coalesce(1).write.parquet(f"{folder}/chunk-2")
     q = streams.start_load_exports(
-        streams.export_lines_stream(spark, f"{folder}/chunk-*", 1), out, ckpt, True, window
+        streams.export_lines_stream(spark, f"{folder}/chunk-*", 1), out, ckpt, True
     )
     q.awaitTermination()
     accepted = streams.read_loaded_exports(spark, out).collect()
