@@ -1,17 +1,15 @@
-"""The library's few Arrow-batched Python steps.
+"""The library's Arrow-batched Python step.
 
-Everything else runs as Spark built-ins. These bodies depend only on the standard
-library, NumPy and pandas, and this module is registered to be pickled by value,
-so Python workers run them without the package being installed on executors.
+Everything else runs as Spark built-ins. It depends only on the standard
+library and pandas, and this module is registered to be pickled by value,
+so Python workers run it without the package being installed on executors.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 import unicodedata
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -23,52 +21,3 @@ def name_keys(names: pd.Series) -> pd.Series:
     return names.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).casefold()
     )
-
-
-def month_after(first: dt.date, months: int) -> dt.date:
-    index = first.year * 12 + (first.month - 1) + months
-    return dt.date(index // 12, index % 12 + 1, 1)
-
-
-# Damped-trend forecast settings: the level is the mean of the last LEVEL_MONTHS,
-# the slope is fitted over the last TREND_MONTHS, and each further month adds
-# DAMPING times the previous month's step. Chosen by held-out error against the
-# last value, moving means, exponential smoothing, Holt's method and a
-# trend-plus-month-of-year regression.
-LEVEL_MONTHS = 3
-TREND_MONTHS = 24
-DAMPING = 0.5
-
-
-def fit_and_forecast(pdf: pd.DataFrame, horizon: int, meter_col: str, usage_col: str) -> pd.DataFrame:
-    """Forecast one meter's next ``horizon`` monthly energies from its history.
-
-    Damped linear trend: the forecast h months ahead is the recent level plus the
-    fitted monthly slope times ``DAMPING + DAMPING**2 + ... + DAMPING**h``. With
-    fewer than three months of history the forecast is the mean. Forecasts are
-    floored at zero.
-    """
-    pdf = pdf.sort_values("month")
-    months = pd.to_datetime(pdf["month"])
-    y = pdf[usage_col].to_numpy(dtype=float)
-    steps = np.arange(1, horizon + 1)
-    if len(y) >= 3:
-        recent = y[-TREND_MONTHS:]
-        slope = np.polyfit(np.arange(len(recent), dtype=float), recent, 1)[0]
-        damp = np.array([sum(DAMPING**j for j in range(1, h + 1)) for h in steps])
-        pred = y[-LEVEL_MONTHS:].mean() + slope * damp
-        model = "damped-trend"
-    else:
-        pred = np.full(horizon, y.mean())
-        model = "mean"
-    last = months.iloc[-1]
-    first = dt.date(last.year, last.month, 1)
-    return pd.DataFrame(
-        {
-            meter_col: pdf[meter_col].iloc[0],
-            "month": [month_after(first, i) for i in steps],
-            "forecast_kwh": np.maximum(pred, 0.0),
-            "history_months": len(y),
-            "model": model,
-        }
-    )

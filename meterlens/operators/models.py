@@ -1,47 +1,34 @@
 """Learned views of meter behaviour: profile clusters, forecasts and unusual readings.
 
-All three learn only from readings without data problems (see
-:func:`meterlens.operators.quality.issue_of`), so sentinel and future-dated clock
-errors do not become "history".
+All three learn from readings without data problems (see
+:func:`meterlens.operators.quality.issue_of`). Readings under a respelled name count for
+the registered meter they mean. A reading larger than the fleet's strongest charger can
+deliver in a day is a register that wrapped around, not energy: ``unusual_readings``
+reports every one of them, and the other two leave them out.
 
 * ``weekday_profile_clusters``: each meter's share of positive energy per weekday,
-  clustered with Spark ML's k-means; the cluster with the larger Monday-to-Friday
-  share is the depot-like one.
-* ``forecast_monthly_usage``: per meter, a damped linear trend on monthly energy,
-  run per meter with ``applyInPandas``. A meter's group is its monthly history,
-  bounded by the calendar span rather than by the number of readings.
-* ``unusual_readings``: per (meter, hour of day, weekday), a robust baseline
-  (median and median absolute deviation, from mergeable quantile sketches); readings
-  far above it are flagged, as are values in the meter-rollover range and a register
-  stuck on one non-zero value for several readings of a day.
+  clustered with Spark ML's k-means and weighted by energy.
+* ``forecast_monthly_usage``: per meter a level and a trend that recent months weigh most
+  in, times a month-of-year pattern learned from the whole fleet.
+* ``unusual_readings``: readings far above what is usual for their meter, hour and
+  weekday, measured in ratios, so that meters with widely spread energies are not flagged
+  for being so; and registers stuck on one value.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-from meterlens.functions.calendar import (
-    METER,
-    TIME,
-    USAGE,
-    WEEKDAY_NAMES,
-    is_positive,
-    reading_date,
-)
-from meterlens.functions import pandas_steps
-from meterlens.operators.quality import issue_of
-from meterlens.operators.summaries import monthly_summary, weekday_state
-from meterlens.operators.totals import cleaned_monthly
 
-SHARE_COLUMNS = [f"share_{d.lower()}" for d in WEEKDAY_NAMES]
+from meterlens.functions.calendar import METER, TIME, USAGE, WEEKDAY_NAMES, day_no, month_start, reading_date
+from meterlens.functions.joins import size_checked_join
+from meterlens.functions.materialize import materialize
+from meterlens.operators.quality import issue_of, registered_names
+from meterlens.operators.summaries import weekday_state
 
-# Readings at least this large are in the meter-rollover range (a register wrapping
-# around), far above what any charger delivers in one reading.
-ROLLOVER_KWH = 50_000.0
+SHARE_COLUMNS = [f"share_{d.lower()}" for d in WEEKDAY_NAMES]
 
 
 def clean_readings(loaded: DataFrame) -> DataFrame:
@@ -50,130 +37,196 @@ def clean_readings(loaded: DataFrame) -> DataFrame:
     return loaded.where(issue.isNull())
 
 
+def daily_limit_kwh(registry: DataFrame) -> float:
+    """What the fleet's strongest charger delivers in 24 hours; no limit if no power is known."""
+    strongest = registry.where(F.col("rated_power_kw") > 0).agg(F.max("rated_power_kw")).first()[0]
+    return float("inf") if strongest is None else 24.0 * strongest
+
+
+def _by_registered_meter(per_name: DataFrame, registry: DataFrame) -> DataFrame:
+    """``per_name`` with the registered name in place of respellings of it."""
+    names = registered_names(per_name.select(METER).distinct(), registry)
+    return per_name.join(names, METER).drop(METER).withColumnRenamed("registered", METER)
+
+
 # Weekday profile clusters ----------------------------------------------------------
 
 
-def weekday_shares(readings: DataFrame) -> DataFrame:
-    """Per meter: the share of its positive energy falling on each weekday."""
-    per_day = weekday_state(readings).where(F.col(METER).isNotNull() & F.col("day_no").isNotNull())
-    per_day = per_day.groupBy(METER, "day_no").agg(F.sum(USAGE).alias("kwh"))
-    wide = per_day.groupBy(METER).pivot("day_no", list(range(1, 8))).agg(F.first("kwh"))
-    days = [F.coalesce(F.col(str(d)), F.lit(0.0)) for d in range(1, 8)]
-    total = sum(days[1:], days[0])
-    return wide.where(total > 0).select(
-        METER, *[(day / total).alias(name) for day, name in zip(days, SHARE_COLUMNS)]
-    )
+def weekday_shares(loaded: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per meter: its positive energy and the share of it that falls on each weekday."""
+    energy = clean_readings(loaded).where(F.col(USAGE) <= daily_limit_kwh(registry))
+    per_day = weekday_state(energy).groupBy(METER, "day_no").agg(F.sum(USAGE).alias(USAGE))
+    total = F.sum(USAGE)
+    shares = [
+        (F.sum(F.when(F.col("day_no") == i, F.col(USAGE)).otherwise(0.0)) / total).alias(name)
+        for i, name in enumerate(SHARE_COLUMNS, 1)
+    ]
+    return _by_registered_meter(per_day, registry).groupBy(METER).agg(total.alias(USAGE), *shares)
 
 
-def weekday_profile_clusters(readings: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
+def weekday_profile_clusters(loaded: DataFrame, registry: DataFrame, k: int = 2, starts: int = 5) -> DataFrame:
     """Meters grouped by weekday-profile shape with k-means.
 
     Output: meter, cluster, profile kind (``depot-like`` for the cluster with the
     largest Monday-to-Friday share, ``public-like`` otherwise), the weekday share of
-    its energy and the seven per-weekday shares.
+    its energy, the seven per-weekday shares and the energy. Fewer different profiles
+    than ``k`` give fewer clusters. The tightest of ``starts`` clusterings is taken.
     """
-    shares = weekday_shares(readings)
-    weekday_share = sum([F.col(c) for c in SHARE_COLUMNS[1:6]], F.lit(0.0))
-    if shares.isEmpty():
-        return shares.select(
-            METER,
-            F.lit(None).cast("int").alias("cluster"),
-            F.lit(None).cast("string").alias("profile_kind"),
-            weekday_share.alias("weekday_share"),
-            *SHARE_COLUMNS,
-        )
-    # k-means needs at least k distinct profiles; a smaller fleet gets fewer clusters,
-    # and a fleet with a single profile is one cluster.
+    shares = materialize(weekday_shares(loaded, registry))
+    weekday_share = sum([F.col(c) for c in SHARE_COLUMNS[2:6]], F.col(SHARE_COLUMNS[1])).alias("weekday_share")
+    columns = [METER, "cluster", "profile_kind", weekday_share, *SHARE_COLUMNS, USAGE]
     k = min(k, shares.select(*SHARE_COLUMNS).distinct().count())
-    if k < 2:
-        clustered = shares.withColumn("cluster", F.lit(0)).withColumn("weekday_share", weekday_share)
-    else:
-        features = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(shares)
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-        clustered = model.transform(features).withColumn("weekday_share", weekday_share)
-    centre = clustered.groupBy("cluster").agg(F.avg("weekday_share").alias("_centre"))
-    depot_cluster = centre.orderBy(F.desc("_centre"), "cluster").first()
-    depot_id = depot_cluster["cluster"] if depot_cluster else -1
-    return clustered.select(
-        METER,
-        F.col("cluster").cast("int").alias("cluster"),
-        F.when(F.col("cluster") == depot_id, "depot-like").otherwise("public-like").alias("profile_kind"),
-        "weekday_share",
-        *SHARE_COLUMNS,
-    )
+    if k < 2:  # No meters, or all alike: one cluster holds them all.
+        return shares.withColumns({"cluster": F.lit(0), "profile_kind": F.lit("depot-like")}).select(*columns)
+    features = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(shares)
+    means = KMeans(k=k, featuresCol="features", predictionCol="cluster", weightCol=USAGE)
+    model = min((means.setSeed(seed).fit(features) for seed in range(starts)), key=lambda m: m.summary.trainingCost)
+    depot = max(range(len(model.clusterCenters())), key=lambda i: model.clusterCenters()[i][1:6].sum())
+    kind = F.when(F.col("cluster") == depot, "depot-like").otherwise("public-like")
+    return model.transform(features).withColumn("profile_kind", kind).select(*columns)
 
 
 # Monthly forecast ------------------------------------------------------------------
 
-FORECAST_SCHEMA = "meter_name string, month date, forecast_kwh double, history_months int, model string"
+# Each month weighs this much of the next one in a meter's level and trend.
+MONTH_WEIGHT = 0.8
+# Pulls the trend of a short history towards none.
+TREND_PRIOR = 50.0
 
 
-def monthly_history(loaded: DataFrame) -> DataFrame:
-    """Per meter and month: energy of problem-free readings (NULL/NaN as 0).
+def monthly_history(loaded: DataFrame, registry: DataFrame) -> DataFrame:
+    """Energy per registered meter and month, with the last day that has a reading."""
+    energy = clean_readings(loaded).where(F.col(USAGE) <= daily_limit_kwh(registry))
+    per_name = energy.groupBy(month_start(TIME).alias("month"), METER).agg(
+        F.sum(USAGE).alias(USAGE), F.max(reading_date(TIME)).alias("last_day")
+    )
+    folded = _by_registered_meter(per_name, registry).join(registry.select(METER).distinct(), METER, "left_semi")
+    return folded.groupBy("month", METER).agg(F.sum(USAGE).alias(USAGE), F.max("last_day").alias("last_day"))
 
-    Readings in the meter-rollover range are register wrap-arounds, not energy, and
-    are left out of the history a forecast learns from.
-    """
-    clean = clean_readings(loaded).where(~(F.col(USAGE) >= ROLLOVER_KWH)).select(TIME, METER, USAGE)
-    return cleaned_monthly(monthly_summary(clean, ordered=False)).select("month", METER, USAGE)
+
+def _months_between(earlier: Column, later: Column) -> Column:
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def forecast_monthly_usage(history: DataFrame, horizon: int = 6) -> DataFrame:
-    """Per meter: forecast energy for the ``horizon`` months after its last month."""
-    def forecast(pdf):
-        return pandas_steps.fit_and_forecast(pdf, horizon, METER, USAGE)
+def _month_pattern(months: DataFrame) -> DataFrame:
+    """Per month of the year: the fleet's energy against the twelve months around it.
 
-    return history.groupBy(METER).applyInPandas(forecast, FORECAST_SCHEMA)
+    Only months amid a year of charging count, so that a meter's start or end is no pattern.
+    """
+    by_month = Window.partitionBy(METER).orderBy("month")
+    around = [by_month.rowsBetween(-6, 5), by_month.rowsBetween(-5, 6)]
+    charged = F.when(F.col(USAGE) > 0, 1)
+    full = (F.count(charged).over(around[0]) == 12) & (F.count(charged).over(around[1]) == 12)
+    centred = (F.avg(USAGE).over(around[0]) + F.avg(USAGE).over(around[1])) / 2
+    ratios = months.select(F.month("month").alias("month_no"), USAGE, F.when(full, centred).alias("centred"))
+    ratios = ratios.where("centred is not null").groupBy("month_no")
+    return ratios.agg((F.sum(USAGE) / F.sum("centred")).alias("pattern")).where("pattern > 0")
+
+
+def forecast_monthly_usage(history: DataFrame, registry: DataFrame, horizon: int = 6) -> DataFrame:
+    """Per meter in service: forecast energy of the next ``horizon`` months.
+
+    All forecasts start in the same month, that of the day after the last reading; months
+    before it are history, and a month without readings counts as no energy. Months after
+    a meter's retirement have no forecast, nor have meters without history.
+    """
+    history = materialize(history)
+    last_day = history.agg(F.max("last_day")).first()[0]
+    following = F.trunc(F.date_add(F.lit(last_day).cast("date"), 1), "month")
+    one_month = F.expr("INTERVAL 1 MONTH")
+    past = history.where(F.col("month") < following)
+    spans = past.groupBy(METER).agg(F.min("month").alias("first"))
+    spans = spans.select(METER, F.explode(F.sequence("first", F.add_months(following, -1), one_month)).alias("month"))
+    months = spans.join(past.select(METER, "month", USAGE), [METER, "month"], "left").fillna(0.0, [USAGE])
+    pattern = _month_pattern(months)
+
+    def with_pattern(df: DataFrame) -> DataFrame:
+        joined = df.withColumn("month_no", F.month("month")).join(F.broadcast(pattern), "month_no", "left")
+        return joined.fillna(1.0, ["pattern"])
+
+    # Weighted least squares of the energy without its pattern on the month number (0: the last one).
+    x = -_months_between(F.col("month"), F.add_months(following, -1)).cast("double")
+    points = with_pattern(months).select(METER, x.alias("x"), (F.col(USAGE) / F.col("pattern")).alias("y"))
+    w, x, y = F.pow(F.lit(MONTH_WEIGHT), -F.col("x")), F.col("x"), F.col("y")
+    sums = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
+    fitted = points.groupBy(METER).agg(F.count("*").cast("int").alias("history_months"), *[F.sum(v).alias(k) for k, v in sums.items()])
+    slope = F.expr(f"(wxy - wx * wy / w) / (wxx - wx * wx / w + {TREND_PRIOR})")
+    fitted = fitted.withColumn("slope", slope).withColumn("level", F.expr("(wy - slope * wx) / w"))
+
+    ahead = fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = with_pattern(ahead.withColumn("month", F.add_months(following, F.col("step") - 1)))
+    service = registry.groupBy(METER).agg(F.max(F.coalesce("retired_on", F.lit("9999-12-31").cast("date"))).alias("until"))
+    forecast = F.greatest((F.col("level") + F.col("slope") * F.col("step")) * F.col("pattern"), F.lit(0.0))
+    return ahead.join(service, METER).where(F.col("month") <= F.col("until")).select(
+        METER, "month", forecast.alias("forecast_kwh"), "history_months"
+    )
 
 
 # Unusual readings ------------------------------------------------------------------
 
-# Scale turning a median absolute deviation into a normal standard deviation.
-MAD_SCALE = 1.4826
+# Energies are counted on a scale of ratios, in steps of 2%.
+RATIO_STEP = 0.02
+# So many readings weigh as much as the wider group's value: the meter's for an hour and
+# weekday, the fleet's for a meter.
+PRIOR_READINGS = 10
+# Smallest spread, so that a very steady meter may still vary by some percent.
+LEAST_SPREAD = 0.1
+
+
+def _blended(own: str, count: str, wider: str) -> Column:
+    n = F.col(count)
+    return (n * F.col(own) + PRIOR_READINGS * F.col(wider)) / (n + PRIOR_READINGS)
+
 
+def usual_energy(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per stored name, hour and weekday: the usual energy's logarithm and its spread.
 
-def unusual_readings(
-    loaded: DataFrame,
-    threshold: float = 8.0,
-    stuck_repeats: int = 4,
-    accuracy: int = 1000,
-) -> DataFrame:
+    The medians and the spread (from the median to the 90th percentile) come from counts
+    per 2% step, a table that does not grow with the number of readings. Few readings
+    lean on the values of their meter and of the fleet.
+    """
+    step = F.round(F.log(USAGE) / RATIO_STEP).cast("int").alias("step")
+    per_name = materialize(readings.groupBy(METER, "hour", "day_no", step).agg(F.count("*").alias("n")))
+    cell = [METER, "hour", "day_no"]
+    counts = _by_registered_meter(per_name, registry).withColumn("log", F.col("step") * RATIO_STEP)
+    median = F.percentile("log", F.lit(0.5), F.col("n"))
+    meters = counts.groupBy(METER).agg(median.alias("meter_log"), F.sum("n").alias("meter_n"))
+    cells = counts.groupBy(*cell).agg(median.alias("cell_log"), F.sum("n").alias("cell_n")).join(meters, METER)
+    cells = materialize(cells.select(*cell, "meter_n", _blended("cell_log", "cell_n", "meter_log").alias("usual_log")))
+    above = F.round((F.col("log") - F.col("usual_log")) / RATIO_STEP) * RATIO_STEP
+    above = counts.join(cells, cell).select(METER, "n", "meter_n", above.alias("above"))
+    width = F.percentile("above", F.lit(0.9), F.col("n")) - F.percentile("above", F.lit(0.5), F.col("n"))
+    fleet_width = F.lit(above.agg(width).first()[0])
+    widths = above.groupBy(METER, "meter_n").agg(width.alias("meter_width")).withColumn("fleet_width", fleet_width)
+    spread = F.greatest(_blended("meter_width", "meter_n", "fleet_width"), F.lit(LEAST_SPREAD))
+    usual = cells.join(widths.select(METER, spread.alias("spread")), METER).withColumnRenamed(METER, "registered")
+    names = registered_names(per_name.select(METER).distinct(), registry)
+    return usual.join(names, "registered").select(*cell, "usual_log", "spread")
+
+
+def unusual_readings(loaded: DataFrame, registry: DataFrame, threshold: float = 5.0, stuck_repeats: int = 4) -> DataFrame:
     """Readings far above their meter's usual energy for that hour and weekday.
 
-    ``reason`` is ``rollover`` (energy in the rollover range), ``spike`` (robust
-    score above ``threshold``) or ``stuck`` (the same non-zero energy at least
-    ``stuck_repeats`` times on one meter-day).
+    ``reason`` is ``rollover`` (more than any charger delivers in a day), ``spike`` (more
+    than ``threshold`` spreads above the usual energy) or ``stuck`` (the same energy at
+    least ``stuck_repeats`` times on one day of a meter). Readings sent again count once.
     """
-    # Exact copies of one reading (re-sent batches) are not a stuck register.
-    clean = clean_readings(loaded).dropDuplicates([TIME, METER, USAGE])
     day = reading_date(TIME)
-    base = clean.select(
-        TIME, METER, USAGE,
-        F.hour(TIME).alias("hour"), F.dayofweek(day).cast("long").alias("day_no"),
-        day.alias("day"),
-    )
-    charging = base.where(is_positive(USAGE) & (F.col(USAGE) < ROLLOVER_KWH))
-    keys = [METER, "hour", "day_no"]
-    medians = charging.groupBy(*keys).agg(
-        F.percentile_approx(USAGE, 0.5, accuracy).alias("baseline_median"),
-        F.count(F.lit(1)).alias("baseline_n"),
-    )
-    deviations = charging.join(medians, keys).select(
-        *keys, F.abs(F.col(USAGE) - F.col("baseline_median")).alias("dev")
-    )
-    mads = deviations.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("baseline_mad"))
-    baseline = medians.join(mads, keys)
-    scored = base.join(baseline, keys, "left")
-    spread = F.greatest(F.col("baseline_mad") * MAD_SCALE, F.lit(0.01))
-    score = (F.col(USAGE) - F.col("baseline_median")) / spread
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(METER, "day", USAGE))
+    charging = clean_readings(loaded).where(F.col(USAGE) > 0).select(TIME, METER, USAGE).distinct()
+    charging = materialize(charging.withColumns({"hour": F.hour(TIME), "day_no": day_no(day).cast("long"), "day": day}))
+    limit = daily_limit_kwh(registry)
+    plausible = charging.where(F.col(USAGE) <= limit)
+    usual = materialize(usual_energy(plausible, registry))
+    repeated = plausible.groupBy(METER, "day", USAGE).agg(F.count("*").alias("repeats"))
+    repeated = materialize(repeated.where(F.col("repeats") >= stuck_repeats))
+    scored = size_checked_join(charging, usual, [METER, "hour", "day_no"], usual.count(), [TIME, USAGE], "left")
+    scored = size_checked_join(scored, repeated, [METER, "day", USAGE], repeated.count(), [TIME], "left")
+    score = (F.log(USAGE) - F.col("usual_log")) / F.col("spread")
     reason = (
-        F.when(F.col(USAGE) >= ROLLOVER_KWH, "rollover")
-        .when((F.col("baseline_n") >= 10) & (score > threshold), "spike")
-        .when((F.col(USAGE) > 0) & (repeats >= stuck_repeats), "stuck")
+        F.when(F.col(USAGE) > limit, "rollover")
+        .when(score > threshold, "spike")
+        .when(F.col("repeats").isNotNull(), "stuck")
     )
     return scored.select(
-        TIME, METER, USAGE, "hour", "day_no", "baseline_median", "baseline_mad",
-        score.alias("score"), reason.alias("reason"),
+        TIME, METER, USAGE, "hour", "day_no", F.exp("usual_log").alias("usual_kwh"), score.alias("score"), reason.alias("reason")
     ).where(F.col("reason").isNotNull())
-

@@ -148,26 +148,40 @@ def batch_affected_months(readings: DataFrame) -> DataFrame:
 name_key = F.pandas_udf(pandas_steps.name_keys, T.StringType())
 
 
+def _name_matches(names: DataFrame, registry: DataFrame) -> DataFrame:
+    """``names`` with the one registered meter whose matching key is equal, or NULL.
+
+    A key shared by two registered names matches neither.
+    """
+    keys = (
+        registry.select(METER).distinct().withColumn("_key", name_key(F.col(METER)))
+        .groupBy("_key")
+        .agg(F.min(METER).alias("_match"), F.count(F.lit(1)).alias("_n"))
+    )
+    joined = names.withColumn("_key", name_key(F.col(METER))).join(keys, "_key", "left")
+    return joined.withColumn("matched_meter", F.when(F.col("_n") == 1, F.col("_match"))).drop("_key", "_match", "_n")
+
+
+def registered_names(names: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each distinct stored name with the ``registered`` meter it means.
+
+    A registered name means itself, a respelling the meter it matches, and a name that
+    matches none stands for itself.
+    """
+    exact = registry.select(METER).distinct().withColumn("_exact", F.col(METER))
+    matched = _name_matches(names, registry).join(exact, METER, "left")
+    return matched.select(METER, F.coalesce("_exact", "matched_meter", METER).alias("registered"))
+
+
 def unregistered_names(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Stored meter names that are not exactly registered, with the meter they probably mean.
 
     Counting is a map-side aggregation per name; only the distinct unregistered names
-    (a short list) pass through the Python matching key, and the registry's keys are
-    grouped so a key shared by two registered names matches neither.
+    (a short list) pass through the Python matching key.
     """
     counts = readings.where(F.col(METER).isNotNull()).groupBy(METER).agg(
         F.count(F.lit(1)).alias("rows")
     )
     registered = registry.select(METER).distinct()
-    unknown = counts.join(registered, METER, "left_anti").withColumn("_key", name_key(F.col(METER)))
-    keys = (
-        registered.withColumn("_key", name_key(F.col(METER)))
-        .groupBy("_key")
-        .agg(F.min(METER).alias("_match"), F.count(F.lit(1)).alias("_n"))
-    )
-    joined = unknown.join(keys, "_key", "left")
-    return joined.select(
-        METER,
-        F.col("rows").cast("long").alias("rows"),
-        F.when(F.col("_n") == 1, F.col("_match")).alias("matched_meter"),
-    )
+    unknown = counts.join(registered, METER, "left_anti")
+    return _name_matches(unknown, registry).select(METER, F.col("rows").cast("long").alias("rows"), "matched_meter")

@@ -378,19 +378,21 @@ def approx_daily_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def weekday_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterlens.operators import models
 
-    return models.weekday_profile_clusters(models.clean_readings(tables.loaded_readings(spark, data_dir)))
+    return models.weekday_profile_clusters(tables.loaded_readings(spark, data_dir), tables.registry(spark, data_dir))
 
 
 def forecast_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterlens.operators import models
 
-    return models.forecast_monthly_usage(models.monthly_history(tables.loaded_readings(spark, data_dir)))
+    registry = tables.registry(spark, data_dir)
+    history = models.monthly_history(tables.loaded_readings(spark, data_dir), registry)
+    return models.forecast_monthly_usage(history, registry)
 
 
 def detect_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterlens.operators import models
 
-    return models.unusual_readings(tables.loaded_readings(spark, data_dir))
+    return models.unusual_readings(tables.loaded_readings(spark, data_dir), tables.registry(spark, data_dir))
 
 
 # Published tables and files ---------------------------------------------------------

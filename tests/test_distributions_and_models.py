@@ -92,73 +92,89 @@ def test_unregistered_names_match_python_rule(spark, sf):
     assert any(m is not None for _, m in got.values())
 
 
-def test_forecast_beats_last_value_on_held_out_months(spark, sf):
-    history = models.monthly_history(tables.loaded_readings(spark, sf))
-    cutoff = dt.date(2025, 7, 1)
-    train = history.where(F.col("month") < cutoff)
-    test = history.where((F.col("month") >= cutoff) & (F.col("month") < dt.date(2026, 1, 1)))
-    forecast = models.forecast_monthly_usage(train, horizon=6)
-    joined = forecast.join(test, ["meter_name", "month"]).collect()
-    assert joined, "held-out months overlap the forecast"
-    last = {r.meter_name: r.total_usage_kwh for r in train.groupBy("meter_name").agg(
-        F.max_by("total_usage_kwh", "month").alias("total_usage_kwh")).collect()}
-    model_err = sum(abs(r.forecast_kwh - r.total_usage_kwh) for r in joined)
-    naive_err = sum(abs(last[r.meter_name] - r.total_usage_kwh) for r in joined)
-    assert model_err < naive_err
+def fleet(spark, names, retired=()):
+    rows = [(n, 22.0, dt.date(2024, 6, 30) if n in retired else None) for n in names]
+    return spark.createDataFrame(rows, "meter_name string, rated_power_kw double, retired_on date")
+
+
+def loaded(spark, readings):
+    """Readings of (end time, meter, energy), each in a load batch of its own an hour later."""
+    rows = [(ts, meter, kwh, ts + dt.timedelta(hours=1), i) for i, (ts, meter, kwh) in enumerate(readings)]
+    return spark.createDataFrame(rows, LOADED_READING_SCHEMA)
+
+
+def test_forecast_beats_same_month_of_last_year_on_held_out_months(spark, sf):
+    readings, registry = tables.loaded_readings(spark, sf), tables.registry(spark, sf)
+    cutoff = T(2025, 7, 1)
+    known = {(r.meter_name, r.month): r.total_usage_kwh for r in models.monthly_history(readings, registry).collect()}
+    train = models.monthly_history(readings.where(F.col("end_date_time") < cutoff), registry)
+    forecast = models.forecast_monthly_usage(train, registry).collect()
+    assert {r.month for r in forecast} == {dt.date(2025, m, 1) for m in range(7, 13)}
+    model_err = naive_err = 0.0
+    for r in forecast:
+        actual = known.get((r.meter_name, r.month), 0.0)
+        model_err += abs(r.forecast_kwh - actual)
+        naive_err += abs(known.get((r.meter_name, r.month.replace(year=2024)), 0.0) - actual)
+    assert model_err < 0.7 * naive_err
+
+
+def test_forecast_starts_in_one_month_and_counts_absent_months(spark):
+    # Made-up meters: one steady, one that stopped sending, one retired, one not registered.
+    months = [T(2022 + i // 12, i % 12 + 1, 28, 9) for i in range(36)]
+    readings = [(ts, "steady", 10.0) for ts in months] + [(T(2024, 12, 31, 9), "steady", 0.0)]
+    readings += [(ts, "silent", 10.0) for ts in months[:12]]
+    readings += [(ts, "retired", 10.0) for ts in months[:30]] + [(ts, "Total", 10.0) for ts in months]
+    registry = fleet(spark, ["steady", "silent", "retired", "never used"], retired=["retired"])
+    got = models.forecast_monthly_usage(models.monthly_history(loaded(spark, readings), registry), registry, 3).collect()
+    assert {(r.meter_name, r.month.month) for r in got} == {(n, m) for n in ("steady", "silent") for m in (1, 2, 3)}
+    assert {r.month.year for r in got} == {2025} and {r.history_months for r in got} == {36}
+    assert all(abs(r.forecast_kwh - 10) < 1.5 for r in got if r.meter_name == "steady")
+    assert all(r.forecast_kwh < 1 for r in got if r.meter_name == "silent")
 
 
 def test_clusters_separate_weekday_and_weekend_chargers(spark):
-    # Made-up chargers: five charge only on working days, five mostly at weekends.
+    # Made-up chargers: five charge only on working days, five mostly at weekends. A tenth of
+    # the readings carry a respelled name, and one register wraps around on a Sunday.
     rng = random.Random(3)
-    rows = []
-    start = dt.datetime(2024, 1, 1, 8)
+    readings = [(T(2024, 1, 7, 8), "M0", 99_999.9)]
     for m in range(10):
-        depot = m < 5
         for d in range(120):
-            day = start + dt.timedelta(days=d)
+            day = T(2024, 1, 1, 8) + dt.timedelta(days=d)
             weekday = day.isoweekday() <= 5
-            if (depot and weekday) or (not depot and (not weekday or rng.random() < 0.2)):
-                rows.append((day, f"M{m}", 10 + rng.random(), day + dt.timedelta(hours=1), d))
-    readings = spark.createDataFrame(rows, LOADED_READING_SCHEMA)
-    got = {r.meter_name: r.profile_kind for r in models.weekday_profile_clusters(readings).collect()}
-    assert {got[f"M{m}"] for m in range(5)} == {"depot-like"}
-    assert {got[f"M{m}"] for m in range(5, 10)} == {"public-like"}
+            if (m < 5 and weekday) or (m >= 5 and (not weekday or rng.random() < 0.2)):
+                readings.append((day, f" m{m}" if rng.random() < 0.1 else f"M{m}", 10 + rng.random()))
+    registry = fleet(spark, [f"M{m}" for m in range(10)])
+    got = {r.meter_name: r.profile_kind for r in models.weekday_profile_clusters(loaded(spark, readings), registry).collect()}
+    assert got == {f"M{m}": "depot-like" if m < 5 else "public-like" for m in range(10)}
 
 
 def test_unusual_readings_flag_injected_problems(spark):
-    # Made-up history: steady readings, plus an injected spike, a rollover value and a stuck register.
-    rows = []
-    start = dt.datetime(2024, 1, 1, 9)
-    for d in range(140):
-        ts = start + dt.timedelta(days=d)
-        rows.append((ts, "M", 5.0 + (d % 5) * 0.1, ts + dt.timedelta(hours=1), d))
-    spike = start + dt.timedelta(days=70, minutes=5)
-    rows.append((spike, "M", 80.0, spike + dt.timedelta(hours=1), 900))
-    roll = start + dt.timedelta(days=71, minutes=5)
-    rows.append((roll, "M", 99_999.5, roll + dt.timedelta(hours=1), 901))
-    for i in range(4):
-        ts = dt.datetime(2024, 3, 3, 13 + i)
-        rows.append((ts, "M", 7.77, ts + dt.timedelta(hours=1), 902 + i))
-    flagged = {(r.end_date_time, r.reason) for r in models.unusual_readings(
-        spark.createDataFrame(rows, LOADED_READING_SCHEMA)).collect()}
-    assert (spike, "spike") in flagged
-    assert (roll, "rollover") in flagged
-    assert sum(1 for _, reason in flagged if reason == "stuck") == 4
-    assert len(flagged) == 6
+    # Made-up history: a steady and a heavy-tailed meter, plus an injected spike under a
+    # respelled name, a rollover value and a stuck register whose readings were sent twice.
+    rng = random.Random(5)
+    start = T(2024, 1, 1, 9)
+    readings = [(start + dt.timedelta(days=d), "M", 5.0 + (d % 5) * 0.1) for d in range(140)]
+    readings += [(start + dt.timedelta(hours=h), "heavy", min(rng.lognormvariate(1, 1), 500.0)) for h in range(3000)]
+    spike, roll = start + dt.timedelta(days=70, minutes=5), start + dt.timedelta(days=71, minutes=5)
+    stuck = [(T(2024, 3, 3, 13 + i), "M", 5.27) for i in range(4)]
+    readings += [(spike, "m ", 80.0), (roll, "M", 99_999.5), *stuck, *stuck]
+    flagged = models.unusual_readings(loaded(spark, readings), fleet(spark, ["M", "heavy"])).collect()
+    want = [(spike, "spike"), (roll, "rollover"), *((ts, "stuck") for ts, _, _ in stuck)]
+    assert sorted((r.end_date_time, r.reason) for r in flagged) == sorted(want)
 
 
 def test_learned_views_on_tiny_and_empty_input(spark):
-    empty = spark.createDataFrame([], LOADED_READING_SCHEMA)
-    assert models.weekday_profile_clusters(empty).count() == 0
-    assert models.forecast_monthly_usage(models.monthly_history(empty)).count() == 0
-    assert models.unusual_readings(empty).count() == 0
+    for registry in (fleet(spark, ["M"]), fleet(spark, ["M"]).limit(0)):
+        empty = loaded(spark, [(T(2024, 1, 1), "M", 1.0)]).limit(0)
+        assert models.weekday_profile_clusters(empty, registry).count() == 0
+        assert models.forecast_monthly_usage(models.monthly_history(empty, registry), registry).count() == 0
+        assert models.unusual_readings(empty, registry).count() == 0
     # One made-up meter with two readings: fewer meters than clusters.
-    one = spark.createDataFrame(
-        [(T(2024, 1, 1, 9), "M", 3.0, T(2024, 1, 1, 10), 1), (T(2024, 1, 6, 9), "M", 2.0, T(2024, 1, 6, 10), 2)],
-        LOADED_READING_SCHEMA,
-    )
-    assert [r.profile_kind for r in models.weekday_profile_clusters(one).collect()] == ["depot-like"]
-    assert {r.model for r in models.forecast_monthly_usage(models.monthly_history(one)).collect()} == {"mean"}
+    one, registry = loaded(spark, [(T(2024, 1, 1, 9), "M", 3.0), (T(2024, 1, 6, 9), "M", 2.0)]), fleet(spark, ["M"])
+    assert [r.profile_kind for r in models.weekday_profile_clusters(one, registry).collect()] == ["depot-like"]
+    # January 2024 is not over, so there is no history yet.
+    assert models.forecast_monthly_usage(models.monthly_history(one, registry), registry).count() == 0
+    assert models.unusual_readings(one, registry).count() == 0
 
 
 def test_request_cards_equal_single_range_totals(spark, sf):
