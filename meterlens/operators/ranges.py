@@ -68,15 +68,18 @@ def month_time_bounds(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
     return first_month_on_or_after(start), add_months(end.replace(day=1), 1)
 
 
-def readings_in_months(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Readings whose month start lies in [start, end] (all readings if inverted)."""
-    if is_inverted(start, end):
-        return readings
+def readings_between(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings whose month start lies in [start, end]; none if start is after end."""
     lo, hi = month_time_bounds(start, end)
     ts = F.col(TIME)
     return readings.where((ts >= ntz_literal(lo)) & (ts < ntz_literal(hi)))
 
 
+def readings_in_months(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings whose month start lies in [start, end] (all readings if inverted)."""
+    return readings if is_inverted(start, end) else readings_between(readings, start, end)
+
+
 def readings_in_years(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Readings in the whole years of [start, end] (all readings if inverted)."""
     if is_inverted(start, end):
@@ -126,6 +129,17 @@ def filter_default_range(monthly: DataFrame, as_of: dt.datetime) -> DataFrame:
     return filter_month_range(monthly, start, end)
 
 
+def monthly_summary_for_default_range(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``filter_default_range(monthly_summary(readings))`` with the bounds pushed to the scan.
+
+    The earliest month comes from the earliest end time, a scan of that column alone.
+    """
+    first = readings.agg(F.min(TIME)).first()[0]
+    if first is None:
+        return monthly_summary(readings.where(F.col(TIME).isNotNull()))
+    return monthly_summary_for_range(readings, first.date().replace(day=1), as_of.date())
+
+
 def has_data(summaries: dict[str, DataFrame]) -> DataFrame:
     """One row per named summary telling whether it holds any row.
 

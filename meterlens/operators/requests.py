@@ -1,25 +1,24 @@
 """Answering every dashboard page request at once.
 
 Each request carries its own "now", sidebar dates, legend picks, dragged interval and
-pointer date. Instead of looping over requests, each request's resolved month range
-is expanded into (request, month) rows and joined to the monthly summary on the
-month, so all requests are answered by one distributed plan whose work grows with
-the number of requests and the months they cover.
+pointer date. Instead of looping over requests, all are answered by one distributed plan:
+totals over a range are the difference of two running totals, and the chart views join
+each request's months to the monthly summary.
 
 Resolution follows the page: a missing start is the earliest month in the data, a
 missing end is the date of the request's time, and an inverted range filters
-nothing. Expansions are clamped to the months present in the data, so a range
-reaching far outside the data adds no rows.
+nothing. Only months that the data holds count, so a range reaching far outside the data
+adds no rows.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.calendar import METER, USAGE, exact_sum, round_half_even_2
+from meterlens.functions.calendar import METER, USAGE, round_half_even_2
 from meterlens.functions.joins import size_checked_join
 from meterlens.functions.materialize import materialize
 from meterlens.operators.series import in_trailing_window, selected_by_list, usage_series
@@ -27,10 +26,10 @@ from meterlens.operators.totals import cleaned_monthly
 
 
 class DataBounds:
-    """Scalars of the summaries that requests resolve against.
+    """The months and years that the summaries hold, which requests resolve against.
 
-    Each summary's scalars are fetched (one small aggregate job) only when a view
-    first needs them, so views over the monthly summary never scan for the weekday
+    Both lists are bounded by the calendar. Each is fetched (one small aggregate job) only
+    when a view first needs it, so views over the monthly summary never read the weekday
     profile.
     """
 
@@ -40,49 +39,34 @@ class DataBounds:
 
     @cached_property
     def _month_row(self):
-        return self._monthly.agg(F.min("month"), F.max("month"), F.count(F.lit(1))).first()
+        return self._monthly.agg(F.array_sort(F.collect_set("month")), F.count(F.lit(1))).first()
 
     @cached_property
     def _year_row(self):
         year = F.col("year").cast("int")
-        return self._weekday.agg(F.min(year), F.max(year), F.count(F.lit(1))).first()
+        return self._weekday.agg(F.array_sort(F.collect_set(year)), F.count(F.lit(1))).first()
 
     @property
     def first_month(self):
-        return self._month_row[0]
+        return self._month_row[0][0] if self._month_row[0] else None
 
     @property
-    def last_month(self):
-        return self._month_row[1]
+    def months(self) -> Column:
+        """Array of the data's months, ascending."""
+        return F.lit([m.isoformat() for m in self._month_row[0]]).cast("array<date>")
 
     @property
     def monthly_rows(self) -> int:
-        return int(self._month_row[2])
+        return int(self._month_row[1])
 
     @property
-    def first_year(self) -> int | None:
-        return self._year_row[0]
-
-    @property
-    def last_year(self) -> int | None:
-        return self._year_row[1]
+    def years(self) -> Column:
+        """Array of the data's years, ascending."""
+        return F.lit(list(self._year_row[0])).cast("array<int>")
 
     @property
     def weekday_rows(self) -> int:
-        return int(self._year_row[2])
-
-    @property
-    def month_span(self) -> int:
-        """Calendar months from the first to the last data month: a bound on distinct months."""
-        if self.first_month is None:
-            return 0
-        a, b = self.first_month, self.last_month
-        return (b.year - a.year) * 12 + (b.month - a.month) + 1
-
-    @property
-    def year_span(self) -> int:
-        """Years from the first to the last data year: a bound on distinct years."""
-        return 0 if self.first_year is None else self.last_year - self.first_year + 1
+        return int(self._year_row[1])
 
 
 def resolve(requests: DataFrame, bounds: DataBounds) -> DataFrame:
@@ -97,36 +81,40 @@ def resolve(requests: DataFrame, bounds: DataBounds) -> DataFrame:
     )
 
 
-def _first_month_on_or_after(day: Column) -> Column:
-    return F.when(F.dayofmonth(day) == 1, day).otherwise(F.add_months(F.trunc(day, "month"), 1))
+def months_in_range(bounds: DataBounds) -> Column:
+    """The data's months whose first day lies in a resolved request's range, ascending."""
+    return F.filter(bounds.months, lambda m: F.col("inverted") | m.between(F.col("start"), F.col("end")))
 
 
-def request_months(resolved: DataFrame, bounds: DataBounds) -> DataFrame:
-    """(request columns..., month): every data month inside each request's range."""
-    if bounds.first_month is None:
-        return resolved.withColumn("month", F.lit(None).cast("date")).limit(0)
-    first = F.lit(bounds.first_month).cast("date")
-    last = F.lit(bounds.last_month).cast("date")
-    lo = F.when(F.col("inverted"), first).otherwise(_first_month_on_or_after(F.col("start")))
-    hi = F.when(F.col("inverted"), last).otherwise(F.trunc(F.col("end"), "month"))
-    lo = F.greatest(lo, first)
-    hi = F.least(hi, last)
-    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-    return resolved.select("*", F.explode(months).alias("month"))
+def years_in_range(bounds: DataBounds) -> Column:
+    """The data's years that a resolved request's range touches, ascending."""
+    return F.filter(bounds.years, lambda y: F.col("inverted") | y.between(F.year("start"), F.year("end")))
 
 
-def request_years(resolved: DataFrame, bounds: DataBounds) -> DataFrame:
-    """(request columns..., year_num): every data year inside each request's years."""
-    if bounds.first_year is None:
-        return resolved.withColumn("year_num", F.lit(None).cast("int")).limit(0)
-    first = F.lit(bounds.first_year)
-    last = F.lit(bounds.last_year)
-    lo = F.when(F.col("inverted"), first).otherwise(F.year("start"))
-    hi = F.when(F.col("inverted"), last).otherwise(F.year("end"))
-    lo = F.greatest(lo, first)
-    hi = F.least(hi, last)
-    years = F.when(lo <= hi, F.sequence(lo, hi))
-    return resolved.select("*", F.explode(years).alias("year_num"))
+# Energies from here on do not fit DECIMAL(38, 6) and count as infinite in running totals.
+HUGE_KWH = 1e32
+
+
+def running_totals(monthly: DataFrame, months: Column) -> DataFrame:
+    """Per data month (``upto``) and meter: exact totals of all months up to it.
+
+    A meter's totals stand until its next month with readings, so every month from its
+    first one on has a row.
+    """
+    cells = cleaned_monthly(monthly).withColumn("upto", F.array_position(months, F.col("month")).cast("int"))
+    by_month = Window.partitionBy(METER).orderBy("upto")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    energy = F.when(F.abs(USAGE) < HUGE_KWH, F.col(USAGE)).otherwise(0.0).cast("decimal(38,6)")
+    sums = {
+        "cells": F.lit(1),
+        "charging_events": F.col("charging_events"),
+        "kwh": energy,
+        "above": (F.col(USAGE) >= HUGE_KWH).cast("int"),
+        "below": (F.col(USAGE) <= -HUGE_KWH).cast("int"),
+    }
+    stands = F.sequence("upto", F.coalesce(F.lead("upto").over(by_month) - 1, F.size(months)))
+    totals = cells.select(METER, stands.alias("stands"), *[F.sum(v).over(so_far).alias(k) for k, v in sums.items()])
+    return totals.select(F.explode("stands").alias("upto"), METER, *sums)
 
 
 class RequestViews:
@@ -146,13 +134,33 @@ class RequestViews:
         )
 
     def usage_cards(self) -> DataFrame:
-        """Per request and meter: charging days and energy (rounded) over its range."""
-        months = request_months(self.resolved.select("request_id", "start", "end", "inverted"), self.bounds)
-        cells = cleaned_monthly(self.monthly).select("month", METER, "charging_events", USAGE)
-        joined = self._join_months(months.select("request_id", "month"), cells)
-        return joined.groupBy("request_id", METER).agg(
-            F.sum("charging_events").cast("long").alias("charging_events"),
-            round_half_even_2(exact_sum(USAGE)).alias(USAGE),
+        """Per request and meter: charging days and energy (rounded) over its range.
+
+        The totals up to the range's last month less those up to the month before it.
+        """
+        months = self.bounds.months
+        running = materialize(running_totals(self.monthly, months))
+        chosen = self.resolved.select("request_id", months_in_range(self.bounds).alias("chosen")).where(F.size("chosen") > 0)
+        first, last = (F.array_position(months, F.element_at("chosen", i)).cast("int") for i in (1, -1))
+        ends = F.array(
+            F.struct(last.alias("upto"), F.lit(1).alias("sign")),
+            F.struct((first - 1).alias("upto"), F.lit(-1).alias("sign")),
+        )
+        ends = chosen.select("request_id", F.inline(ends)).where(F.col("upto") > 0)
+        joined = size_checked_join(ends, running, ["upto"], running.count(), spread_by=["request_id"])
+
+        def within(name: str) -> Column:
+            return F.sum(F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name)))
+
+        names = ["cells", "charging_events", "kwh", "above", "below"]
+        cards = joined.groupBy("request_id", METER).agg(*[within(n).alias(n) for n in names]).where(F.col("cells") > 0)
+        infinite = F.when(F.col("above") > 0, F.lit(float("inf"))).otherwise(0.0)
+        infinite = infinite - F.when(F.col("below") > 0, F.lit(float("inf"))).otherwise(0.0)
+        return cards.select(
+            "request_id",
+            METER,
+            F.col("charging_events").cast("long").alias("charging_events"),
+            round_half_even_2(F.col("kwh").cast("double") + infinite).alias(USAGE),
         )
 
     def _series(self) -> DataFrame:
@@ -160,8 +168,8 @@ class RequestViews:
 
     def trailing_series(self) -> DataFrame:
         """Per request: its range's series points inside the trailing window, flagged."""
-        cols = self.resolved.select("request_id", "requested_at", "chosen_meters", "start", "end", "inverted")
-        months = request_months(cols, self.bounds).where(
+        month = F.explode(months_in_range(self.bounds)).alias("month")
+        months = self.resolved.select("request_id", "requested_at", "chosen_meters", month).where(
             in_trailing_window(F.col("month"), F.col("requested_at"))
         )
         joined = self._join_months(months.select("request_id", "chosen_meters", "month"), self._series())
@@ -177,8 +185,8 @@ class RequestViews:
     def zoomed_series(self) -> DataFrame:
         """Per request with a dragged interval: its range's points inside the interval."""
         zoomed = self.resolved.where(F.col("zoom_from").isNotNull() & F.col("zoom_to").isNotNull())
-        cols = zoomed.select("request_id", "zoom_from", "zoom_to", "start", "end", "inverted")
-        months = request_months(cols, self.bounds).where(
+        month = F.explode(months_in_range(self.bounds)).alias("month")
+        months = zoomed.select("request_id", "zoom_from", "zoom_to", month).where(
             F.col("month").between(
                 F.least("zoom_from", "zoom_to"), F.greatest("zoom_from", "zoom_to")
             )
@@ -189,61 +197,36 @@ class RequestViews:
     def nearest_month(self) -> DataFrame:
         """Per request with a pointer date: every meter's point at the nearest series month."""
         probing = self.resolved.where(F.col("probe_date").isNotNull())
-        cols = probing.select("request_id", "probe_date", "start", "end", "inverted")
-        months = request_months(cols, self.bounds)
-        # Distinct data months are bounded by the calendar span, not by data volume.
-        present = self._series().select("month").distinct()
-        candidates = size_checked_join(
-            months, present, ["month"], self.bounds.month_span, spread_by=["request_id"], how="left_semi"
+        distances = F.transform(
+            months_in_range(self.bounds),
+            lambda m: F.struct(F.abs(F.datediff(m, F.col("probe_date"))).alias("d"), m.alias("month")),
         )
-        distance = F.abs(F.datediff(F.col("month"), F.col("probe_date")))
-        best = candidates.groupBy("request_id").agg(
-            F.min(F.struct(distance.alias("d"), F.col("month").alias("m"))).alias("best")
-        ).select("request_id", F.col("best.m").alias("month"))
+        best = probing.select("request_id", F.array_min(distances)["month"].alias("month"))
         joined = self._join_months(best, self._series())
         return joined.select("request_id", "month", METER, USAGE)
 
     def weekday_profiles(self) -> DataFrame:
         """Per request: each meter's positive energy per weekday over its whole years."""
-        cols = self.resolved.select("request_id", "start", "end", "inverted")
-        years = request_years(cols, self.bounds).select("request_id", "year_num")
+        chosen = self.resolved.select("request_id", years_in_range(self.bounds).alias("years"))
         profile = self.weekday.where(F.col("year").isNotNull()).select(
             F.col("year").cast("int").alias("year_num"), METER, "day_name", "day_no", USAGE
         )
-        joined = size_checked_join(
-            years, profile, ["year_num"], self.bounds.weekday_rows, spread_by=["request_id"]
-        )
-        return joined.groupBy("request_id", METER, "day_name", "day_no").agg(
-            F.sum(USAGE).alias(USAGE)
-        )
+        # Requests share few different year ranges, so each range is summed once.
+        spans = chosen.select("years").distinct().select("years", F.explode("years").alias("year_num"))
+        sums = spans.join(profile, "year_num").groupBy("years", METER, "day_name", "day_no").agg(F.sum(USAGE).alias(USAGE))
+        sums = materialize(sums)
+        joined = size_checked_join(chosen, sums, ["years"], sums.count(), spread_by=["request_id"])
+        return joined.select("request_id", METER, "day_name", "day_no", USAGE)
 
     def has_data(self) -> DataFrame:
         """Per request: whether its monthly and its weekday sections have rows."""
         b = self.bounds
-        months = request_months(self.resolved.select("request_id", "start", "end", "inverted"), b)
-        present = self.monthly.where(F.col("month").isNotNull()).select("month").distinct()
-        with_month = size_checked_join(
-            months, present, ["month"], b.month_span, spread_by=["request_id"], how="left_semi"
-        ).select("request_id").distinct()
-        years = request_years(self.resolved.select("request_id", "start", "end", "inverted"), b)
-        present_years = self.weekday.where(F.col("year").isNotNull()).select(
-            F.col("year").cast("int").alias("year_num")
-        ).distinct()
-        with_year = size_checked_join(
-            years, present_years, ["year_num"], b.year_span, spread_by=["request_id"], how="left_semi"
-        ).select("request_id").distinct()
-        base = self.resolved.select("request_id", "inverted")
-        out = (
-            base.join(with_month.withColumn("_m", F.lit(True)), "request_id", "left")
-            .join(with_year.withColumn("_w", F.lit(True)), "request_id", "left")
-        )
-        return out.select(
+
+        def any_rows(rows: int, chosen: Column) -> Column:
+            return F.when(F.col("inverted"), F.lit(rows > 0)).otherwise(F.coalesce(F.size(chosen) > 0, F.lit(False)))
+
+        return self.resolved.select(
             "request_id",
-            F.when(F.col("inverted"), F.lit(b.monthly_rows > 0))
-            .otherwise(F.coalesce("_m", F.lit(False)))
-            .alias("monthly_has_data"),
-            F.when(F.col("inverted"), F.lit(b.weekday_rows > 0))
-            .otherwise(F.coalesce("_w", F.lit(False)))
-            .alias("weekday_has_data"),
+            any_rows(b.monthly_rows, months_in_range(b)).alias("monthly_has_data"),
+            any_rows(b.weekday_rows, years_in_range(b)).alias("weekday_has_data"),
         )
-

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.functions.calendar import add_months
 from meterlens.operators import approx, pivot, quality, ranges, series, summaries, totals
 from meterlens.sources import exports, tables
 
@@ -109,8 +110,7 @@ def filter_inverted_range(
 def filter_default_range(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
 ) -> DataFrame:
-    monthly = summaries.monthly_summary(tables.readings(spark, data_dir))
-    return ranges.filter_default_range(monthly, as_of)
+    return ranges.monthly_summary_for_default_range(tables.readings(spark, data_dir), as_of)
 
 
 def has_data(
@@ -227,6 +227,12 @@ def monthly_usage_series(
     return series.usage_series(_monthly_in_range(spark, data_dir, start, end))
 
 
+def _series_between(spark, data_dir, start, end, lo, hi) -> DataFrame:
+    """The range's series, read only from the months that start in [lo, hi]."""
+    readings = ranges.readings_between(tables.readings(spark, data_dir), lo, hi)
+    return series.usage_series(ranges.monthly_summary_for_range(readings, start, end))
+
+
 def trailing_months(
     spark: SparkSession,
     data_dir: str,
@@ -234,7 +240,9 @@ def trailing_months(
     end: dt.date = RANGE_END,
     as_of: dt.datetime = AS_OF,
 ) -> DataFrame:
-    return series.trailing_months(monthly_usage_series(spark, data_dir, start, end), as_of)
+    today = as_of.date()
+    earliest = add_months(today.replace(day=1), -series.TRAILING_MONTHS)
+    return series.trailing_months(_series_between(spark, data_dir, start, end, earliest, today), as_of)
 
 
 def zoom_interval(
@@ -245,7 +253,7 @@ def zoom_interval(
     lo: dt.date = ZOOM_FROM,
     hi: dt.date = ZOOM_TO,
 ) -> DataFrame:
-    return series.zoom(monthly_usage_series(spark, data_dir, start, end), lo, hi)
+    return series.zoom(_series_between(spark, data_dir, start, end, min(lo, hi), max(lo, hi)), lo, hi)
 
 
 def flag_selected_series(

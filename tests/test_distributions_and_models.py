@@ -198,6 +198,39 @@ def test_request_cards_equal_single_range_totals(spark, sf):
         assert cards.get(req.request_id, set()) == want, req.request_id
 
 
+def test_request_totals_over_default_inverted_and_empty_ranges(spark):
+    from meterlens.operators import summaries
+    from meterlens.operators.requests import RequestViews
+
+    # Made-up readings of two meters; B pauses in February and has an unknown energy in March.
+    readings = spark.createDataFrame(
+        [(T(2023, 12, 3), "A", 1.0), (T(2024, 1, 5), "A", 2.005), (T(2024, 2, 5), "A", 4.0), (T(2024, 1, 6), "B", 8.0),
+         (T(2024, 3, 6), "B", None), (T(2024, 3, 7), None, 16.0), (None, "A", 32.0)],
+        "end_date_time timestamp_ntz, meter_name string, total_usage_kwh double",
+    )
+    day = dt.date
+    now = T(2024, 2, 10)
+    requests = spark.createDataFrame(
+        [(1, now, None, None), (2, now, day(2024, 1, 1), day(2024, 1, 31)), (3, now, day(2024, 1, 2), day(2024, 2, 1)),
+         (4, now, day(2024, 3, 1), day(2024, 1, 1)), (5, now, day(2025, 1, 1), day(2025, 2, 1)),
+         (6, T(2024, 3, 9), day(2024, 3, 1), None)],
+        "request_id long, requested_at timestamp_ntz, start_date date, end_date date",
+    )
+    views = RequestViews(
+        requests, summaries.monthly_summary(readings, ordered=False), summaries.weekday_order(readings, ordered=False)
+    )
+    assert sorted(map(tuple, views.usage_cards().collect())) == [
+        (1, "A", 3, 7.0), (1, "B", 1, 8.0),
+        (2, "A", 1, 2.0), (2, "B", 1, 8.0),
+        (3, "A", 1, 4.0),
+        (4, "A", 3, 7.0), (4, "B", 1, 8.0),
+        (6, "B", 0, 0.0),
+    ]
+    assert {r.request_id: r.monthly_has_data for r in views.has_data().collect()} == {i: i != 5 for i in range(1, 7)}
+    fridays = {r.request_id: r.total_usage_kwh for r in views.weekday_profiles().where("meter_name = 'A' and day_no = 6").collect()}
+    assert fridays == {i: 2.005 for i in (1, 2, 3, 4, 6)}
+
+
 def test_request_series_equal_single_view_series(spark, sf):
     from meterlens.operators import ranges, series, summaries
     from meterlens.operators.requests import RequestViews

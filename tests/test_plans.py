@@ -77,3 +77,15 @@ def test_requests_join_is_size_checked(spark, data_root):
     plan = plan_text(queries.answer_dashboard_requests(spark, os.path.join(data_root, "sf0.01")))
     assert "BroadcastHashJoin" in plan or "_salt" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, bounds",
+    [("trailing_months", ("2022-06-01", "2023-06-01")), ("zoom_interval", ("2022-02-01", "2022-10-01")),
+     ("filter_default_range", ("1970-01-01", "2023-06-01"))],
+)
+def test_chart_views_read_only_their_months(spark, data_root, name, bounds):
+    plan = plan_text(getattr(queries, name)(spark, os.path.join(data_root, "sf0.01")))
+    pushed = re.search(r"PushedFilters: \[([^\n]*)\]", plan).group(1)
+    assert f"GreaterThanOrEqual(end_date_time,{bounds[0]}T00:00" in pushed
+    assert f"LessThan(end_date_time,{bounds[1]}T00:00" in pushed
