@@ -2,8 +2,7 @@
 
 Per-request views join request-month rows to the monthly summary on the month: a
 key with only a few hundred values. A plain shuffle join would put each month's
-rows in one task. When the dimension's row count is known to be small it is
-broadcast; beyond that bound the dimension is replicated over ``salts`` copies and
+rows in one task. A dimension whose measured size is small is broadcast; beyond that bound the dimension is replicated over ``salts`` copies and
 the large side is spread over them by a hash of its own columns, so no task holds a
 whole month.
 """
@@ -15,25 +14,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast (about tens of MB of narrow rows).
-BROADCAST_MAX_ROWS = 2_000_000
+# Size of its values, as text, up to which a dimension is broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 # Copies of an oversized dimension, and so the spread of each hot key.
 SALTS = 64
 
 
+def values_size(df: DataFrame) -> int:
+    """Bytes of all values written as text, names of any length included."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def size_checked_join(
     big: DataFrame,
     small: DataFrame,
     keys: Sequence[str],
-    small_rows: int,
     spread_by: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
     salts: int = SALTS,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``keys``, broadcasting ``small`` only when
-    ``small_rows`` (its counted size) is at most ``max_rows``; otherwise salt."""
-    if small_rows <= max_rows:
+    """Equi-join ``big`` to ``small`` on ``keys``, broadcasting ``small`` only when its
+    values, measured by one aggregate job, take at most ``max_bytes``; otherwise salt."""
+    if values_size(small) <= max_bytes:
         return big.join(F.broadcast(small), list(keys), how)
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))

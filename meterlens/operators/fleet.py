@@ -25,7 +25,7 @@ def monthly_utilisation(monthly: DataFrame, registry: DataFrame) -> DataFrame:
     """
     chargers = registry.select(METER, "site_name", "rated_power_kw")
     cells = cleaned_monthly(monthly).select("month", METER, "charging_events", USAGE)
-    joined = size_checked_join(cells, chargers, [METER], registry.count(), spread_by=["month"])
+    joined = size_checked_join(cells, chargers, [METER], spread_by=["month"])
     days = F.dayofmonth(F.last_day("month"))
     capacity = F.col("rated_power_kw") * days * 24
     return joined.select(
@@ -48,7 +48,7 @@ def site_monthly_summary(monthly: DataFrame, registry: DataFrame) -> DataFrame:
     """
     chargers = registry.select(METER, "site_name")
     cells = cleaned_monthly(monthly).select("month", METER, "charging_events", USAGE)
-    joined = size_checked_join(cells, chargers, [METER], registry.count(), spread_by=["month"])
+    joined = size_checked_join(cells, chargers, [METER], spread_by=["month"])
     return joined.groupBy("month", "site_name").agg(
         F.count(F.lit(1)).alias("meters"),
         F.sum("charging_events").cast("long").alias("charging_events"),
@@ -66,7 +66,7 @@ def readings_outside_service(readings: DataFrame, registry: DataFrame) -> DataFr
 
     chargers = registry.select(METER, "commissioned_on", "retired_on")
     rows = readings.where(F.col(TIME).isNotNull() & F.col(METER).isNotNull())
-    joined = size_checked_join(rows, chargers, [METER], registry.count(), spread_by=[TIME])
+    joined = size_checked_join(rows, chargers, [METER], spread_by=[TIME])
     day = reading_date(TIME)
     before = day < F.col("commissioned_on")
     after = F.col("retired_on").isNotNull() & (day > F.col("retired_on"))

@@ -219,8 +219,8 @@ def unusual_readings(loaded: DataFrame, registry: DataFrame, threshold: float =
     usual = materialize(usual_energy(plausible, registry))
     repeated = plausible.groupBy(METER, "day", USAGE).agg(F.count("*").alias("repeats"))
     repeated = materialize(repeated.where(F.col("repeats") >= stuck_repeats))
-    scored = size_checked_join(charging, usual, [METER, "hour", "day_no"], usual.count(), [TIME, USAGE], "left")
-    scored = size_checked_join(scored, repeated, [METER, "day", USAGE], repeated.count(), [TIME], "left")
+    scored = size_checked_join(charging, usual, [METER, "hour", "day_no"], [TIME, USAGE], "left")
+    scored = size_checked_join(scored, repeated, [METER, "day", USAGE], [TIME], "left")
     score = (F.log(USAGE) - F.col("usual_log")) / F.col("spread")
     reason = (
         F.when(F.col(USAGE) > limit, "rollover")

@@ -129,9 +129,7 @@ class RequestViews:
         self.resolved = resolve(requests, self.bounds)
 
     def _join_months(self, months: DataFrame, dim: DataFrame) -> DataFrame:
-        return size_checked_join(
-            months, dim, ["month"], self.bounds.monthly_rows, spread_by=["request_id"]
-        )
+        return size_checked_join(months, dim, ["month"], spread_by=["request_id"])
 
     def usage_cards(self) -> DataFrame:
         """Per request and meter: charging days and energy (rounded) over its range.
@@ -147,7 +145,7 @@ class RequestViews:
             F.struct((first - 1).alias("upto"), F.lit(-1).alias("sign")),
         )
         ends = chosen.select("request_id", F.inline(ends)).where(F.col("upto") > 0)
-        joined = size_checked_join(ends, running, ["upto"], running.count(), spread_by=["request_id"])
+        joined = size_checked_join(ends, running, ["upto"], spread_by=["request_id"])
 
         def within(name: str) -> Column:
             return F.sum(F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name)))
@@ -215,7 +213,7 @@ class RequestViews:
         spans = chosen.select("years").distinct().select("years", F.explode("years").alias("year_num"))
         sums = spans.join(profile, "year_num").groupBy("years", METER, "day_name", "day_no").agg(F.sum(USAGE).alias(USAGE))
         sums = materialize(sums)
-        joined = size_checked_join(chosen, sums, ["years"], sums.count(), spread_by=["request_id"])
+        joined = size_checked_join(chosen, sums, ["years"], spread_by=["request_id"])
         return joined.select("request_id", METER, "day_name", "day_no", USAGE)
 
     def has_data(self) -> DataFrame:

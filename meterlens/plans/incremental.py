@@ -117,7 +117,7 @@ class IncrementalSummary:
         # The batch list is counted: broadcast when small, else salted, so a batch
         # holding a large share of the rows is still read by many tasks.
         rows = size_checked_join(
-            recent, ids, ["batch_id"], ids.count(), spread_by=["end_date_time", "meter_name"], how="left_semi"
+            recent, ids, ["batch_id"], spread_by=["end_date_time", "meter_name"], how="left_semi"
         )
         delta = self.kind.state(rows)
         previous = self.spark.read.parquet(f"{base[-1]}/state") if base else None

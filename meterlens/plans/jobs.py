@@ -55,28 +55,20 @@ class ValidationResult:
 def validate_readings(spark: SparkSession, source: str, target: str) -> ValidationResult:
     """Tag every stored reading with its first problem and publish both halves.
 
-    Rows with an issue go to ``quarantine`` with the issue, the others to
-    ``validated``; ``counts`` has the number of rows per issue. The tagged rows are
-    written once to ``tagged`` and both halves are read from there, so the input is
-    scanned once.
+    The rows are written once, in a folder per issue, so both halves are read as whole
+    folders of ``readings``; ``counts`` has the number of rows per issue.
     """
     tagged = quality.tag_issues(read_loaded_readings(spark, source))
     version = storage.new_version(target)
-    tagged.write.partitionBy("issue").parquet(f"{version}/tagged")
+    tagged.write.partitionBy("issue").parquet(f"{version}/readings")
     # An empty input writes no partition folders, so the schema is given, not inferred.
-    stored = spark.read.schema(tagged.schema).parquet(f"{version}/tagged")
-    stored.where(F.col("issue").isNotNull()).select(*quality.LOADED_COLUMNS, "issue").write.parquet(
-        f"{version}/quarantine"
-    )
-    stored.where(F.col("issue").isNull()).select(*quality.LOADED_COLUMNS).write.parquet(
-        f"{version}/validated"
-    )
+    stored = spark.read.schema(tagged.schema).parquet(f"{version}/readings")
     quality.issue_counts(stored).write.parquet(f"{version}/counts")
     storage.commit(spark, version)
     return ValidationResult(
         version,
-        spark.read.parquet(f"{version}/validated"),
-        spark.read.parquet(f"{version}/quarantine"),
+        stored.where(F.col("issue").isNull()).select(*quality.LOADED_COLUMNS),
+        stored.where(F.col("issue").isNotNull()).select(*quality.LOADED_COLUMNS, "issue"),
         spark.read.parquet(f"{version}/counts"),
     )
 
@@ -116,7 +108,7 @@ def load_reading_exports(
     # One export file may hold a large share of the lines: the file list is counted
     # and broadcast when small, else salted, so no task receives a whole file.
     fresh = size_checked_join(
-        lines, loaded, ["export_file"], loaded.count(), spread_by=["export_file", "line_no"], how="left_anti"
+        lines, loaded, ["export_file"], spread_by=["export_file", "line_no"], how="left_anti"
     )
     parsed = export_lines.parse_lines(export_lines.unique_lines(fresh))
     version = storage.new_version(readings_root)

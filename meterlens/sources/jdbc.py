@@ -33,12 +33,19 @@ def _literal(ts: dt.datetime) -> str:
     return f"TIMESTAMP '{ts.isoformat(sep=' ')}'"
 
 
-def time_bounds(lo: dt.datetime, hi: dt.datetime, slices: int) -> list[dt.datetime]:
-    """``slices - 1`` inner boundaries splitting [lo, hi] into equal time slices."""
-    if slices <= 1 or hi <= lo:
-        return []
-    step = (hi - lo) / slices
-    return [lo + step * i for i in range(1, slices)]
+def balanced_bounds(month_rows: Mapping[tuple[int, int], int], slices: int) -> list[dt.datetime]:
+    """Month starts that cut the rows per (year, month) into at most ``slices`` like shares.
+
+    No slice holds more than an equal share and one month.
+    """
+    share = sum(month_rows.values()) / max(slices, 1)
+    bounds, held = [], 0
+    for (year, month), rows in sorted(month_rows.items()):
+        if held and held >= share:
+            bounds.append(dt.datetime(year, month, 1))
+            held = 0
+        held += rows
+    return bounds
 
 
 def slice_predicates(column: str, bounds: Sequence[dt.datetime], quote: str = '"') -> list[str]:
@@ -60,24 +67,21 @@ def read_readings_jdbc(
     properties: Mapping[str, str],
     schema: str | None = None,
     slices: int = 16,
-    lo: dt.datetime | None = None,
-    hi: dt.datetime | None = None,
     quote: str = '"',
 ) -> DataFrame:
     """The three reading columns of ``schema.table`` read in ``slices`` parallel slices.
 
     ``properties`` carries the driver class and credentials (``user``, ``password``)
-    supplied at run time. Without ``lo``/``hi`` the end-time range is fetched first
-    with one small aggregate query.
+    supplied at run time. The slices follow the rows per month, which one aggregate query
+    counts first, so that a few misdated readings do not leave most slices empty.
     """
     source = qualified_table(schema, table, quote)
     props = {"preferTimestampNTZ": "true", **properties}
-    if lo is None or hi is None:
-        ts = quote_identifier(TIME, quote)
-        bounds_query = f"(SELECT MIN({ts}) AS lo, MAX({ts}) AS hi FROM {source}) bounds"
-        row = spark.read.jdbc(url, bounds_query, properties=props).first()
-        lo, hi = lo or row["lo"], hi or row["hi"]
-    bounds = time_bounds(lo, hi, slices) if lo is not None and hi is not None else []
+    ts = quote_identifier(TIME, quote)
+    year, month = f"EXTRACT(YEAR FROM {ts})", f"EXTRACT(MONTH FROM {ts})"
+    counts = f"(SELECT {year} AS y, {month} AS m, COUNT(*) AS n FROM {source} WHERE {ts} IS NOT NULL GROUP BY {year}, {month}) months"
+    rows = spark.read.jdbc(url, counts, properties=props).collect()
+    bounds = balanced_bounds({(int(y), int(m)): int(n) for y, m, n in rows}, slices)
     cols = ", ".join(quote_identifier(c, quote) for c in (TIME, METER, USAGE))
     df = spark.read.jdbc(
         url,

@@ -233,7 +233,7 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, name string")
     for how in ("inner", "left_semi", "left_anti"):
         plain = sorted(map(tuple, big.join(small, "k", how).collect()))
-        salted = sorted(map(tuple, size_checked_join(big, small, ["k"], 3, ["v"], how, max_rows=0, salts=8).collect()))
+        salted = sorted(map(tuple, size_checked_join(big, small, ["k"], ["v"], how, max_bytes=0, salts=8).collect()))
         assert salted == plain
 
 

@@ -40,9 +40,16 @@ def test_slices_cover_each_row_once(data_root, slices):
     path = os.path.join(data_root, "odd", "meter_readings.parquet")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW readings AS SELECT * FROM '{path}'")
-    total, lo, hi = con.execute("SELECT count(*), min(end_date_time), max(end_date_time) FROM readings").fetchone()
-    preds = jdbc.slice_predicates("end_date_time", jdbc.time_bounds(lo, hi, slices))
+    months = con.execute(
+        "SELECT year(end_date_time), month(end_date_time), count(*) FROM readings GROUP BY ALL"
+    ).fetchall()
+    total = sum(n for _, _, n in months)
+    dated = {(y, m): n for y, m, n in months if y is not None}
+    preds = jdbc.slice_predicates("end_date_time", jdbc.balanced_bounds(dated, slices))
     counts = [con.execute(f"SELECT count(*) FROM readings WHERE {p}").fetchone()[0] for p in preds]
     assert sum(counts) == total
     assert preds[-1] == '"end_date_time" IS NULL'
     assert counts[-1] > 0
+    if slices > 1:
+        assert len(preds) <= slices + 1
+        assert max(counts[:-1]) <= sum(dated.values()) / slices + max(dated.values())
