@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents' tokens into sequences of 1024."""
+    """Pack all documents' tokens into sequences of 1024; ``ids`` holds them as little-endian 32-bit numbers."""
     return queries.packed_pieces(docs)
 
 

@@ -108,14 +108,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return packed_pieces(table(spark, data_dir, "documents"))
-
-
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack(docs, tokenizer).select(
-        F.col("id").alias("doc_id"),
+    """Every piece of every document with its place in a training sequence, its ids as a checksum."""
+    return packed_pieces(table(spark, data_dir, "documents")).select(
+        "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
@@ -125,6 +120,12 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Every piece of ``docs`` with its token ids and its place in a training sequence."""
+    tokenizer = Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(docs, tokenizer).withColumnRenamed("id", "doc_id")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer as Reference
 
+import corpus_pipeline
 from meterlens.llm import credentials, html, language_model, minhash, mixing, neighbours, packing, passages, quality, simhash
 from meterlens.llm.common import connected_components
 from meterlens.llm.tokens import Tokenizer
@@ -103,6 +104,13 @@ def test_packing_holds_every_token_once(docs, empty, tokenizer):
     assert packing.pack(empty, tokenizer).count() == 0
 
 
+def test_pipeline_ends_with_the_tokens_themselves(spark, docs, tokenizer):
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs.where("doc_id in (1, 8, 12)"), "").orderBy("start").collect()
+    for doc in docs.where("doc_id in (1, 8, 12)").collect():
+        ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows if r.doc_id == doc.doc_id])
+        assert list(ids) == [*tokenizer.ids(doc.text), packing.END]
+
+
 def test_packing_cuts_few_rests():
     histogram = np.bincount(np.random.default_rng(5).integers(1, 256, 60_000), minlength=256)
     plan = packing.Plan.of(histogram)
