@@ -27,7 +27,6 @@ from meterlens.llm.common import stored
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is text up to their own end tag, none of it shown as text.
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
@@ -37,33 +36,44 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements that never hold main text, and words that mark others as such in class, id or role.
-FURNITURE = frozenset("nav header footer aside form button dialog menu head figure".split())
-FURNITURE_WORDS = frozenset(
+# Elements that never hold main text, and names that mark others as such in class, id or role.
+FURNITURE = frozenset("nav header footer aside form button dialog menu head".split())
+FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu breadcrumb breadcrumbs "
     "header footer sidebar aside related share social comment comments disqus reply replies cookie cookies consent notice "
-    "notices alert popup modal newsletter subscribe signup login search form complementary contentinfo".split()
+    "notices alert popup modal newsletter subscribe signup login search form complementary contentinfo "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle main-nav nav-bar nav-menu site-nav site-header site-footer "
+    "side-bar sidebar-left sidebar-right related-posts share-buttons social-links social-share comment-form comment-list "
+    "comments-area comments-section cookie-banner cookie-consent cookie-notice newsletter-signup login-form search-form".split()
 )
 ARTICLE = frozenset(["article", "main"])
+# Elements that hold the page's text whatever they are called.
+ALWAYS_SHOWN = frozenset(["html", "body", "main"])
 # A template covers this share of a host's pages, and at least so many.
 COVERS, LEAST_PAGES = 0.8, 5
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
+def blocks(page: str) -> list[tuple[str, str, bool]]:
     """(path, text, in article) of every block of text outside page furniture, in order.
 
     Character references are decoded and white space is one space. Unclosed elements end
-    with the element around them.
+    with the element around them. A furniture name hides an element unless it is or holds
+    the page's first article or its main element; later articles can be readers' comments.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, bool, frozenset[int]]] = [("", "", False, False, frozenset())]
     parts: list[str] = []
+    found: list[tuple[str, str, bool, frozenset[int]]] = []
+    # Places of marked elements that turn out to hold the main text.
+    holders: set[int] = set()
+    first_article = True
     at = 0
 
     def block():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        _, path, hidden, article = stack[-1]
-        return [(path, text, article)] if text and not hidden else []
+        _, path, hidden, article, marks = stack[-1]
+        if text and not hidden:
+            found.append((path, text, article, marks))
 
     while (tag := TAG.search(page, at)) is not None:
         parts.append(page[at : tag.start()])
@@ -72,7 +82,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             continue
         name = tag[2].lower()
         if name not in INLINE:
-            yield from block()
+            block()
         if name in VOID:
             continue
         if tag[1]:
@@ -84,11 +94,17 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             at = end.end() if end else len(page)
         elif name not in INLINE and name != "p":
             names = " ".join("".join(x) for x in NAMES.findall(tag[3])) if tag[3] else ""
-            marked = any(w.lower() in FURNITURE_WORDS for w in WORD.findall(names))
-            _, path, hidden, article = stack[-1]
-            stack.append((name, f"{path}/{name}.{names}", hidden or marked or name in FURNITURE, article or name in ARTICLE))
+            _, path, hidden, article, marks = stack[-1]
+            hidden = hidden or name in FURNITURE
+            if name not in ALWAYS_SHOWN and not FURNITURE_NAMES.isdisjoint(names.lower().split()):
+                marks = marks | {at}
+            if not hidden and (name == "main" or name == "article" and first_article):
+                holders |= marks
+                first_article = first_article and name != "article"
+            stack.append((name, f"{path}/{name}.{names}", hidden, article or name in ARTICLE, marks))
     parts.append(page[at:])
-    yield from block()
+    block()
+    return [(path, text, article) for path, text, article, marks in found if marks <= holders]
 
 
 def tokens(page: str) -> Counter:
@@ -133,7 +149,7 @@ def templates(pages: DataFrame) -> DataFrame:
 
 def slots(page: str, template: frozenset[int]) -> str:
     """Main text of a page: articles if it has any, else all that its template leaves open."""
-    found = list(blocks(page))
+    found = blocks(page)
     articles = [text for _, text, article in found if article]
     if articles:
         return " ".join(articles)

@@ -240,6 +240,23 @@ def test_main_text_without_page_furniture(spark):
     assert got[12] == "Story 2 is long"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><article>{}</article>",
+        "<body class='sidebar'><p>{}",
+        "<div class='no-sidebar'><article>{}</article></div>",
+        "<div id=search class='sidebar'><div><article>{}</article></div></div>",
+        "<article class='post comments-open'>{}</article>",
+        "<main class='form'>{}</main><div class='Sidebar wide'>Links</div>",
+        "<article>{}<div class=comments><article>Reader</article></div></article>",
+        "<article><figure><img src=a><figcaption>{}</figcaption></figure></article>",
+    ],
+)
+def test_class_names_never_hide_the_article(page):
+    assert html.slots(page.format("Main text"), frozenset()) == "Main text"
+
+
 def test_language_model_counts_and_beats_single_words(spark, docs, empty):
     random = np.random.default_rng(4)
     texts = [" ".join(f"{a} {a}{a}" for a in random.choice(list("abcdefgh"), 80)) for _ in range(120)]
