@@ -226,6 +226,31 @@ def test_shared_passages_are_found_with_their_ends(spark, docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def scattered(words: list[str], seed: int, size: int) -> str:
+    """Overlapping pieces of ``size`` words in another order, between other words."""
+    pieces = [" ".join(words[at : at + size]) for at in range(0, len(words) - size + 1, 10)]
+    order = np.random.default_rng(seed).permutation(len(pieces))
+    return " ".join(f"{pieces[i]} {made_up_text(100 * seed + i, 30)}" for i in order)
+
+
+def passage_ids(spark, rows):
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {(r.id, r.other_id) for r in found}
+
+
+def test_passages_made_of_stock_phrases_are_found(spark):
+    passage = made_up_text(78, 60)
+    rows = [(i, f"{made_up_text(i)} {passage} {made_up_text(i + 1)}") for i in (10, 20)]
+    rows += [(i, scattered(passage.split(), i, 20)) for i in (1, 2, 30, 31)]
+    assert {(10, 20), (20, 10)} <= passage_ids(spark, rows)
+
+
+def test_passages_after_their_own_phrases_are_found(spark):
+    passage = made_up_text(79, 60)
+    rows = [(i, f"{scattered(passage.split(), i, 40)} {passage} {made_up_text(i)}") for i in (5, 6)]
+    assert passage_ids(spark, rows) == {(5, 6), (6, 5)}
+
+
 def test_main_text_without_page_furniture(spark):
     page = (
         "<html><head><title>No</title><script>var a='</p>'</script></head><body><nav>Menu</nav><div class='side-bar ad'>Buy</div>"
