@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import credentials, html, language_model, minhash, mixing, neighbours, packing, passages, quality, simhash
+from meterlens.llm import credentials, html, language_model, minhash, mixing, neighbours, packing, passages, quality, simhash, word_pieces
 from meterlens.llm.common import stored, table
 from meterlens.llm.tokens import Tokenizer
 
@@ -152,3 +152,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs.withColumn("training", ~held_out), "doc_id", "text", "training")
     scored = scored.withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def word_piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as checksums."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        stored = file.read()
+    encoded = word_pieces.with_decoded_text(word_pieces.with_token_ids(docs, stored), stored)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
