@@ -13,22 +13,22 @@ for each new character, and what the next word shares with this one stays as it
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlens.llm.common import text_or_empty
 
-# Words kept with their ids between batches; more are forgotten and encoded again.
-KNOWN_WORDS = 300_000
+# When more words than these are known, those not met since the last such time are forgotten.
+KNOWN_WORDS = 500_000
 # Characters of text whose new words are encoded together.
-TOGETHER = 8_000_000
+TOGETHER = 4_000_000
 NEVER = 1 << 60
 
 
@@ -46,8 +46,14 @@ class Merges:
         if len(self.made) < len(ids) or any(self.made.get(part, -1) >= i for i, pair in enumerate(ids) for part in pair):
             raise ValueError("every merge must make a token of its own from tokens made before it")
         self.lengths = {i: len(t.removesuffix(self.suffix)) for t, i in self.vocab.items()}
-        self.longest = max(self.lengths.values())
-        self.survives: dict[tuple[int, int], bool] = {}
+        # What tokens, within a word and at its end, can end in: the token itself, or -1.
+        self.inner, self.final = {}, {}
+        for token, i in self.vocab.items():
+            endings, token = (self.final if token.endswith(self.suffix) else self.inner), token.removesuffix(self.suffix)
+            for start in range(1, len(token)):
+                endings.setdefault(token[start:], -1)
+            endings[token] = i
+        self.survives: dict[int, bool] = {}
 
     def _side(self, token: int, part: int) -> Iterator[tuple[int, int]]:
         """The symbols at one end of ``token`` while it is merged, each with the rank of the merge that ends it."""
@@ -65,7 +71,7 @@ class Merges:
         They don't if some merge over the border comes before the symbols there are merged
         into their own sides. Merges of one rank happen from left to right.
         """
-        pair = (left, right)
+        pair = left << 32 | right
         if (known := self.survives.get(pair)) is None:
             ends = list(self._side(right, 0))
             known = not any(
@@ -73,38 +79,43 @@ class Merges:
                 for a, a_until in self._side(left, 1)
                 for b, b_until in ends
             )
-            if len(self.survives) > 2_000_000:
+            if len(self.survives) > KNOWN_WORDS:
                 self.survives.clear()
             self.survives[pair] = known
         return known
 
-    def _last(self, word: str, end: int, states: list[int], suffix: str) -> int:
+    def _last(self, word: str, end: int, states: list[int], endings: dict[str, int]) -> int:
         """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        vocab, survives = self.vocab, self.survives
-        for start in range(max(0, end - self.longest), end):
-            token = vocab.get(word[start:end] + suffix)
-            if token is None:
-                continue
-            if not start or survives.get((states[start], token)) or self.adjacent(states[start], token):
+        start, fitting = end - 1, []
+        while start >= 0 and (token := endings.get(word[start:end])) is not None:
+            if token >= 0:
+                fitting.append((start, token))
+            start -= 1
+        for start, token in reversed(fitting):
+            if not start or self.survives.get(states[start] << 32 | token) or self.adjacent(states[start], token):
                 return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word."""
+    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word, as 32-bit numbers."""
         found, states, before = {}, [-1], ""
         for word in sorted(set(words)):
+            # A word that is a token needs no states, and the path so far stays.
+            if (token := self.final.get(word, -1)) >= 0:
+                found[word] = array("i", [token]).tobytes()
+                continue
             shared, most = 0, min(len(states), len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
             del states[min(shared, len(word) - 1) + 1 :]
             for end in range(len(states), len(word)):
-                states.append(self._last(word, end, states, ""))
-            token, end = self._last(word, len(word), states, self.suffix), len(word)
+                states.append(self._last(word, end, states, self.inner))
+            token, end = self._last(word, len(word), states, self.final), len(word)
             ids = [token]
             while end := end - self.lengths[token]:
                 token = states[end]
                 ids.append(token)
-            found[word] = ids[::-1]
+            found[word] = array("i", ids[::-1]).tobytes()
             before = word
         return found
 
@@ -123,29 +134,42 @@ class WordEncoder:
         library = Tokenizer.from_str(stored)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.known: dict[bytes, list[int]] = {}
+        # With no special token it matches nothing.
+        self.at_special = regex.compile("(" + ("|".join(map(regex.escape, self.special)) or "(?!)") + ")")
+        # Printable ASCII is split the same by the file's own pattern, only faster.
+        first = (settings["pre_tokenizer"].get("pretokenizers") or [settings["pre_tokenizer"]])[0]
+        matches_are_words = first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]
+        self.pattern = regex.compile(first["pattern"]["Regex"]) if matches_are_words else None
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _pieces(self, chunk: str) -> list[str]:
         """Words, and special tokens, of a stretch of text without ASCII white space."""
-        if self.at_special and (parts := self.at_special.split(chunk))[1:]:
+        if (parts := self.at_special.split(chunk))[1:]:
             return [w for p in parts for w in ([p] if p in self.special else self._pieces(p))]
         return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
     def _learn(self, chunks: set[bytes]) -> None:
-        pieces = {c: self._pieces(c.decode("utf-8", "replace")) for c in chunks}
+        texts = {c: c.decode("utf-8", "replace") for c in chunks}
+        plain = [c for c, t in texts.items() if self.pattern and t.isascii() and t.isprintable() and not self.at_special.search(t)]
+        normal = self.normalizer.normalize_str("\n".join(map(texts.pop, plain))).split(" ")
+        pieces = dict(zip(plain, map(self.pattern.findall, normal), strict=True)) if plain else {}
+        pieces |= {c: self._pieces(t) for c, t in texts.items()}
         encoded = self.merges.encode({w for words in pieces.values() for w in words if w not in self.special})
-        encoded |= {w: [i] for w, i in self.special.items()}
+        encoded |= {w: array("i", [i]).tobytes() for w, i in self.special.items()}
         for chunk, words in pieces.items():
-            self.known[chunk] = list(chain.from_iterable(map(encoded.__getitem__, words)))
+            self.known[chunk] = b"".join(map(encoded.__getitem__, words))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         chunks = [t.encode("utf-8", "replace").split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(set().union(*chunks) - self.known.keys())
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, c)), np.int32) for c in chunks]
+            self.known, self.older = {}, self.known
+        unknown = set().union(*chunks) - self.known.keys()
+        met = unknown & self.older.keys()
+        self.known |= {c: self.older[c] for c in met}
+        self._learn(unknown - met)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), np.int32) for c in chunks]
 
 
 def token_names(stored: str) -> dict[int, str]:
@@ -166,18 +190,30 @@ def _together(texts: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
+def _process_wide(docs: DataFrame, make: Callable, stored: str) -> Callable:
+    """What ``make`` makes of ``stored``, once in every Python process, for all of its tasks."""
+    shared = docs.sparkSession.sparkContext.broadcast({"stored": stored})
+
+    def made():
+        # Processes keep a broadcast value between tasks.
+        if "made" not in shared.value:
+            shared.value["made"] = make(shared.value["stored"])
+        return shared.value["made"]
+
+    return made
+
+
 def with_token_ids(docs: DataFrame, stored: str, text: str = "text", column: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in ``column``; a null text has none, like an empty one.
 
     ``stored`` is the content of a ``tokenizers`` JSON file with a word-end suffix.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(stored)
+    encoder = _process_wide(docs, WordEncoder, stored)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(shared.value)
         for texts in batches:
-            ids = [i for group in _together(texts) for i in encoder.ids(group)]
+            ids = [i for group in _together(texts) for i in encoder().ids(group)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
 
@@ -189,13 +225,12 @@ def with_decoded_text(docs: DataFrame, stored: str, ids: str = "ids", column: st
 
     Null stays null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(stored)
+    names = _process_wide(docs, token_names, stored)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = token_names(shared.value)
         for lists in batches:
-            texts = [" ".join(map(names.__getitem__, ids.values.to_pylist())) if ids.is_valid else None for ids in lists]
+            texts = [" ".join(map(names().__getitem__, ids.values.to_pylist())) if ids.is_valid else None for ids in lists]
             yield pa.array(texts, pa.string())
 
     return docs.withColumn(column, decoded(F.col(ids)))
