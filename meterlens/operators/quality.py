@@ -162,15 +162,19 @@ def _name_matches(names: DataFrame, registry: DataFrame) -> DataFrame:
     return joined.withColumn("matched_meter", F.when(F.col("_n") == 1, F.col("_match"))).drop("_key", "_match", "_n")
 
 
-def registered_names(names: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each distinct stored name with the ``registered`` meter it means.
+def matched_names(names: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each distinct stored name with the ``registered`` meter it means, NULL if none.
 
-    A registered name means itself, a respelling the meter it matches, and a name that
-    matches none stands for itself.
+    A registered name means itself, a respelling the one meter it matches.
     """
     exact = registry.select(METER).distinct().withColumn("_exact", F.col(METER))
     matched = _name_matches(names, registry).join(exact, METER, "left")
-    return matched.select(METER, F.coalesce("_exact", "matched_meter", METER).alias("registered"))
+    return matched.select(METER, F.coalesce("_exact", "matched_meter").alias("registered"))
+
+
+def registered_names(names: DataFrame, registry: DataFrame) -> DataFrame:
+    """The same, but a name that matches no registered one stands for itself."""
+    return matched_names(names, registry).select(METER, F.coalesce("registered", METER).alias("registered"))
 
 
 def unregistered_names(readings: DataFrame, registry: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, USAGE, ntz_literal
 from meterlens.functions.joins import size_checked_join
-from meterlens.operators import quality, summaries
+from meterlens.operators import curation, quality, summaries
 from meterlens.operators.pivot import MonthByMeterTable
 from meterlens.plans import storage
 from meterlens.sources import exports as export_lines
@@ -79,6 +79,28 @@ def dedupe_readings(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.parquet(f"{version}/data")
 
 
+@dataclass(frozen=True)
+class CurationResult:
+    version: str
+    readings: DataFrame
+    quarantined: DataFrame
+
+
+def curate_readings(
+    spark: SparkSession, source: str, registry: DataFrame, target: str, max_kwh: float = curation.MAX_KWH
+) -> CurationResult:
+    """Publish the clean readings, and every rejected row with its reason, as one new version.
+
+    Readers see the previous version of both tables until both new ones are complete.
+    """
+    judged = curation.judged_rows(read_loaded_readings(spark, source), registry, max_kwh)
+    version = storage.new_version(target)
+    curation.curated_readings(judged).write.parquet(f"{version}/data")
+    curation.rejected_rows(judged).write.parquet(f"{version}/quarantine")
+    storage.commit(spark, version)
+    return CurationResult(version, storage.read_latest(spark, target), storage.read_latest(spark, target, "quarantine"))
+
+
 # Gateway exports -------------------------------------------------------------------
 
 

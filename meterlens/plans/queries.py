@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import add_months
-from meterlens.operators import approx, pivot, quality, ranges, series, summaries, totals
+from meterlens.operators import approx, arrivals, curation, patterns, pivot, quality, ranges, series, service, sessions, summaries, totals
 from meterlens.sources import exports, tables
 
 # The dashboard view the parameterised queries answer: a range whose ends fall
@@ -474,3 +474,64 @@ def readings_outside_service(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterlens.operators import fleet
 
     return fleet.readings_outside_service(tables.readings(spark, data_dir), tables.registry(spark, data_dir))
+
+
+# Clean readings ---------------------------------------------------------------------
+
+
+def curate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean readings and the rejected rows, and read the clean ones back."""
+    from meterlens.plans import jobs, storage
+
+    source, registry = tables.table_path(data_dir, tables.READINGS), tables.registry(spark, data_dir)
+    return jobs.curate_readings(spark, source, registry, storage.scratch_root(spark, "curated_readings")).readings
+
+
+def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    registry = tables.registry(spark, data_dir)
+    return curation.curated_readings(curation.judged_rows(tables.loaded_readings(spark, data_dir), registry))
+
+
+def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each meter was in continuous use, and the energy it gave."""
+    return sessions.charging_sessions(_curated(spark, data_dir))
+
+
+def peak_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and month, the most chargers in use at once."""
+    return sessions.peak_site_load(charging_sessions(spark, data_dir), tables.registry(spark, data_dir))
+
+
+def audit_shown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's usage cards as shown then and as they are now."""
+    return arrivals.audit_shown_totals(tables.loaded_readings(spark, data_dir), tables.requests(spark, data_dir))
+
+
+def silent_meter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of three service days or more without a usable reading."""
+    return service.silent_periods(service.daily_energy(_curated(spark, data_dir)), tables.registry(spark, data_dir))
+
+
+def complete_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy per meter, with estimates for silent days."""
+    return service.complete_monthly_usage(service.daily_energy(_curated(spark, data_dir)), tables.registry(spark, data_dir))
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's monthly energy beside a year earlier, over meters in service throughout."""
+    return service.like_for_like_growth(service.daily_energy(_curated(spark, data_dir)), tables.registry(spark, data_dir))
+
+
+def estimate_final_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What months' energy was known, estimated and in the end, at every past month start."""
+    return arrivals.estimate_final_usage(_curated(spark, data_dir))
+
+
+def usage_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods over which each meter's monthly energy kept its level."""
+    return patterns.usage_change_points(service.daily_energy(_curated(spark, data_dir)), tables.registry(spark, data_dir))
+
+
+def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each meter, the five that are charged most alike over the day."""
+    return patterns.similar_meters(_curated(spark, data_dir))
