@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,7 @@ def curate_readings(
 
 def loaded_export_files(spark: SparkSession, readings_root: str) -> DataFrame:
     """Export files already appended to the readings table by committed loads."""
-    versions = storage.committed_versions(spark, readings_root)
+    versions = storage.numbered_versions(spark, readings_root)
     if not versions:
         return spark.createDataFrame([], "export_file string")
     return spark.read.parquet(*[f"{v}/files" for v in versions]).select("export_file").distinct()
@@ -117,14 +118,18 @@ def load_reading_exports(
     lines: DataFrame,
     readings_root: str,
     loaded_at: dt.datetime | None = None,
+    before_commit: Callable[[str], None] | None = None,
 ) -> str:
     """Parse export lines, quarantine failures and append accepted readings.
 
     Lines of files already loaded by a committed run are skipped, so a rerun or a
     re-delivered file appends nothing twice. One run's accepted readings
     (``readings``), rejected lines with their reason (``quarantine``) and the list of
-    files it loaded (``files``) are committed together as one version.
+    files it loaded (``files``) are committed together as one version. Of two runs that
+    overlap, the later one starts again and skips what the first has loaded.
+    ``before_commit`` is called with the written, not yet committed version folder.
     """
+    number = len(storage.numbered_versions(spark, readings_root)) + 1
     lines = check_schema(lines, export_lines.EXPORT_LINE_SCHEMA)
     loaded = loaded_export_files(spark, readings_root)
     # One export file may hold a large share of the lines: the file list is counted
@@ -146,13 +151,16 @@ def load_reading_exports(
     ).write.parquet(f"{version}/readings")
     export_lines.rejected(stored).write.parquet(f"{version}/quarantine")
     fresh.select("export_file").distinct().write.parquet(f"{version}/files")
-    storage.commit(spark, version)
+    if before_commit is not None:
+        before_commit(version)
+    if not storage.commit_numbered(spark, readings_root, number, version):
+        return load_reading_exports(spark, lines, readings_root, loaded_at, before_commit)
     return version
 
 
 def appended_readings(spark: SparkSession, readings_root: str, part: str = "readings") -> DataFrame:
     """All readings (or, with ``part="quarantine"``, rejected lines) of committed loads."""
-    versions = storage.committed_versions(spark, readings_root)
+    versions = storage.numbered_versions(spark, readings_root)
     return spark.read.parquet(*[f"{v}/{part}" for v in versions])
 
 

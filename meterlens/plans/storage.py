@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 PREFIX = "version-"
+# The kind of storage whose files can have two names.
+HARD_LINKS = "file"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,21 +86,43 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return version
 
 
-def commit_numbered(spark: SparkSession, root: str, number: int, version: str) -> bool:
-    """Make ``version`` the ``number``-th commit of ``root``; False if another run was first.
+def move_once(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a complete file another name; False if a file has that name already.
 
-    The commit is a file that can be created only once and holds the version's name.
+    On HDFS this is one atomic step, and so is the hard link that local disks get. Object
+    stores that copy and delete instead don't keep two runs apart here: keep tables with
+    numbered commits on one of the others.
     """
-    path, fs = _fs(spark, f"{root.rstrip('/')}/commits/{number:010d}")
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    (a, fs), (b, _) = _fs(spark, source), _fs(spark, target)
     try:
-        out = fs.create(path, False)
+        if fs.getScheme() == HARD_LINKS:
+            paths = [jvm.java.io.File(p.toUri().getPath()).toPath() for p in (b, a)]
+            jvm.java.nio.file.Files.createLink(*paths)
+        else:
+            never_over = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri()).rename(a, b, never_over)
     except Py4JJavaError:
-        if fs.exists(path):
+        if fs.exists(b):
             return False
         raise
+    return True
+
+
+def commit_numbered(spark: SparkSession, root: str, number: int, version: str) -> bool:
+    """Make ``version`` the ``number``-th commit of ``root``; False if another run was first.
+
+    The commit is a file that holds the version's name. It is written beside the version and
+    only gets its number once it is complete, so a run that stops in between leaves nothing
+    that readers or later runs could trip over.
+    """
+    entry, fs = _fs(spark, f"{version}/commit-{stamp()}")
+    out = fs.create(entry, False)
     out.write(bytearray(version.rsplit("/", 1)[-1].encode()))
     out.close()
-    return True
+    commits, _ = _fs(spark, f"{root.rstrip('/')}/commits")
+    fs.mkdirs(commits)
+    return move_once(spark, str(entry.toString()), f"{root.rstrip('/')}/commits/{number:010d}")
 
 
 def numbered_versions(spark: SparkSession, root: str) -> list[str]:

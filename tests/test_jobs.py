@@ -181,6 +181,49 @@ def test_overlapping_refreshes_lose_no_batch(spark):
     assert sorted(map(repr, map(tuple, summary.published().collect()))) == sorted(map(repr, map(tuple, want.collect())))
 
 
+def test_a_run_stopped_while_it_commits_leaves_nothing_behind(spark, monkeypatch):
+    loaded = _loaded(spark, BATCHES)
+    summary = IncrementalSummary(spark, f"{scratch()}/summary", MONTHLY)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(storage, "move_once", lambda *_: _stop(None))
+        with pytest.raises(Stop):
+            summary.refresh(loaded)
+    assert summary.published().isEmpty()
+    summary.refresh(loaded)
+    want = summaries.monthly_summary(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
+    assert summary.published().count() == want.count()
+
+
+@pytest.mark.parametrize("scheme", ["file", "other"])
+def test_a_name_is_given_once(spark, monkeypatch, scheme):
+    folder = scratch()
+    for name in ("a", "b"):
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(name)
+    if scheme == "other":
+        # The rename that other storage kinds get works on local files too.
+        monkeypatch.setattr(storage, "HARD_LINKS", "none")
+    assert storage.move_once(spark, f"{folder}/a", f"{folder}/1")
+    assert not storage.move_once(spark, f"{folder}/b", f"{folder}/1")
+    with open(f"{folder}/1") as file:
+        assert file.read() == "a"
+
+
+def test_overlapping_loads_append_a_file_once(spark):
+    # Made-up export lines of two files; the second load begins while the first one runs.
+    rows = [(f"g/{i}.csv", 1, "2024-03-01 10:00:00", "A", f"{i}.5", T(2024, 3, 2)) for i in (1, 2)]
+    lines = spark.createDataFrame(rows, exports.EXPORT_LINE_SCHEMA)
+    root = f"{scratch()}/readings"
+    runs = []
+
+    def overtake(_):
+        if not runs:
+            runs.append(jobs.load_reading_exports(spark, lines.where("export_file = 'g/1.csv'"), root))
+
+    jobs.load_reading_exports(spark, lines, root, before_commit=overtake)
+    assert sorted(r.total_usage_kwh for r in jobs.appended_readings(spark, root).collect()) == [1.5, 2.5]
+
+
 def test_refresh_reads_all_rows_west_of_the_session_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
