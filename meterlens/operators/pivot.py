@@ -261,7 +261,8 @@ def weekday_facets(weekday: DataFrame) -> DataFrame:
     group gets one cell per distinct year present; a NULL meter is its own row group
     and cells without energy stay NULL.
     """
-    rows = weekday.where(F.col("year").isNotNull())
+    # The years, the row groups and the values all come from this small profile.
+    rows = materialize(weekday.where(F.col("year").isNotNull()))
     groups = rows.select(METER, "day_name", "day_no").distinct()
     years = materialize(sequential_positions(rows.select("year").distinct(), ["year"], "year_pos"))
     n_years = years.count()

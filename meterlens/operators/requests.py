@@ -33,18 +33,17 @@ class DataBounds:
     profile.
     """
 
-    def __init__(self, monthly: DataFrame, weekday: DataFrame):
-        self._monthly = monthly
-        self._weekday = weekday
+    def __init__(self, summaries: RequestViews):
+        self._summaries = summaries
 
     @cached_property
     def _month_row(self):
-        return self._monthly.agg(F.array_sort(F.collect_set("month")), F.count(F.lit(1))).first()
+        return self._summaries.monthly.agg(F.array_sort(F.collect_set("month")), F.count(F.lit(1))).first()
 
     @cached_property
     def _year_row(self):
         year = F.col("year").cast("int")
-        return self._weekday.agg(F.array_sort(F.collect_set(year)), F.count(F.lit(1))).first()
+        return self._summaries.weekday.agg(F.array_sort(F.collect_set(year)), F.count(F.lit(1))).first()
 
     @property
     def first_month(self):
@@ -121,12 +120,23 @@ class RequestViews:
     """All per-request views over one monthly summary and one weekday profile."""
 
     def __init__(self, requests: DataFrame, monthly: DataFrame, weekday: DataFrame):
-        # Both summaries feed their bounds job and every view: materialise them once,
-        # on first use.
-        self.monthly = materialize(monthly)
-        self.weekday = materialize(weekday)
-        self.bounds = DataBounds(self.monthly, self.weekday)
-        self.resolved = resolve(requests, self.bounds)
+        self._requests, self._monthly, self._weekday = requests, monthly, weekday
+        self.bounds = DataBounds(self)
+
+    # Each summary feeds its bounds job and every view on it, so it is written once, when a
+    # view first needs it.
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return materialize(self._monthly)
+
+    @cached_property
+    def weekday(self) -> DataFrame:
+        return materialize(self._weekday)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return resolve(self._requests, self.bounds)
 
     def _join_months(self, months: DataFrame, dim: DataFrame) -> DataFrame:
         return size_checked_join(months, dim, ["month"], spread_by=["request_id"])

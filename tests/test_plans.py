@@ -89,3 +89,10 @@ def test_chart_views_read_only_their_months(spark, data_root, name, bounds):
     pushed = re.search(r"PushedFilters: \[([^\n]*)\]", plan).group(1)
     assert f"GreaterThanOrEqual(end_date_time,{bounds[0]}T00:00" in pushed
     assert f"LessThan(end_date_time,{bounds[1]}T00:00" in pushed
+
+
+def test_small_views_aggregate_the_readings_once(spark, data_root):
+    """What is left to run after the one pass over the readings reads no readings."""
+    folder = os.path.join(data_root, "sf0.01")
+    for view in (queries.nearest_month, queries.weekday_facets):
+        assert not any("meter_readings" in path for path in view(spark, folder).inputFiles())
