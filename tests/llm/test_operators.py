@@ -45,6 +45,12 @@ def tokenizer():
     return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_very_long_white_space_is_tokenised(tokenizer):
+    reference = Reference.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 2_000_000 + "b"
+    assert tokenizer.ids(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -238,6 +244,24 @@ def passage_ids(spark, rows):
     return {(r.id, r.other_id) for r in found}
 
 
+def test_evenly_edited_passages_are_found(spark):
+    # Made-up passages of which every fifth to tenth word differs in the second document.
+    rows, pairs = [], set()
+    for i, every in enumerate([5, 6, 7, 8, 9, 10] * 20):
+        passage, first = made_up_text(1_000 + i, 60).split(), 2 * i
+        edited = [f"x{at}" if at % every == every - 1 else word for at, word in enumerate(passage)]
+        rows += [(first, f"{made_up_text(first)} {' '.join(passage)}"), (first + 1, f"{' '.join(edited)} {made_up_text(first + 1)}")]
+        pairs |= {(first, first + 1), (first + 1, first)}
+    found = passage_ids(spark, rows)
+    assert found <= pairs and len(found) >= 0.9 * len(pairs)
+
+
+def test_a_line_repeated_in_two_documents_costs_no_pairs_of_places(spark):
+    line = made_up_text(80, 12)
+    rows = [(i, " ".join([line] * 2_000)) for i in (1, 2)]
+    assert passage_ids(spark, rows) == {(1, 2), (2, 1)}
+
+
 def test_passages_made_of_stock_phrases_are_found(spark):
     passage = made_up_text(78, 60)
     rows = [(i, f"{made_up_text(i)} {passage} {made_up_text(i + 1)}") for i in (10, 20)]
