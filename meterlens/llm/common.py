@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Shared:
+    """A broadcast value of the package's own classes, for workers that don't have the package.
+
+    Plain broadcasts name a class by its module, which workers would have to import.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self.held = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        held = self.held.value
+        # Each process unpickles it once.
+        if "value" not in held:
+            held["value"] = pickle.loads(held["pickled"])
+        return held["value"]
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import text_or_empty
+from meterlens.llm.common import Shared, text_or_empty
 
 # Kind, pattern, group with the value, and its least length. Letters are ASCII only.
 PATTERNS = [
@@ -194,7 +194,7 @@ def with_secrets(docs: DataFrame, formats: dict[str, Automaton], text: str, colu
 
     Positions count code points. A null text has none, like an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(formats)
+    shared = Shared(docs.sparkSession, formats)
 
     @F.pandas_udf(SPAN_TYPE)
     def spans(texts: pd.Series) -> pd.Series:
@@ -205,7 +205,7 @@ def with_secrets(docs: DataFrame, formats: dict[str, Automaton], text: str, colu
 
 def redact(docs: DataFrame, formats: dict[str, Automaton], text: str = "text") -> DataFrame:
     """``docs`` with every secret value in ``text`` replaced by ``[secret]``. Null stays null."""
-    shared = docs.sparkSession.sparkContext.broadcast(formats)
+    shared = Shared(docs.sparkSession, formats)
 
     def cleaned(value: str | None) -> str | None:
         if value is None:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import stored, text_or_empty
+from meterlens.llm.common import Shared, stored, text_or_empty
 
 CHUNK_TOKENS = 1_500_000
 # Classes of frequent words and of endings, and rows of the weight table.
@@ -214,7 +214,7 @@ def _train(chunks: DataFrame, counts: DataFrame) -> Model:
     shares[: len(top)] += top["count"].to_numpy()
     model.weights[0] = np.log(shares / shares.sum())
     for _ in range(PASSES):
-        shared = spark.sparkContext.broadcast(model)
+        shared = Shared(spark, model)
         schema = "block long, seen long, weights binary"
         parts = chunks.select("training", "lengths", "places", "hashes").mapInArrow(_trained(shared), schema)
         # Averaging in groups first keeps the number of blocks that meet in a task low.
@@ -280,7 +280,7 @@ def score_texts(docs: DataFrame, id_column: str, text: str, training: str) -> Da
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     words = chunks.select("chunk", "hashes", "counts").mapInArrow(_vocabularies, "chunk long, place long, word long, count long")
     counts = stored(words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), "words")
-    shared = docs.sparkSession.sparkContext.broadcast(_train(chunks, counts))
+    shared = Shared(docs.sparkSession, _train(chunks, counts))
     known = words.select("chunk", "place", "word").join(counts.select("word", "count"), "word").select("chunk", "place", "count")
     payload = chunks.select("chunk", "ids", "lengths", "places", "hashes")
     result = f"id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

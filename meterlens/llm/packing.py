@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.llm.common import stored, text_or_empty
+from meterlens.llm.common import Shared, stored, text_or_empty
 from meterlens.llm.tokens import Tokenizer
 
 END = 0
@@ -121,7 +121,7 @@ class Plan:
 
 def tokenized(docs: DataFrame, id_column: str, text: str, tokenizer: Tokenizer, window: int) -> DataFrame:
     """Every document's token ids, its end included, cut at multiples of ``window``."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = Shared(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch():
@@ -164,7 +164,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, id_column: str = "doc_id", text:
     for length, count in rests.groupBy("length").count().collect():
         histogram[length] = count
     plan = Plan.of(histogram)
-    shared = docs.sparkSession.sparkContext.broadcast(plan)
+    shared = Shared(docs.sparkSession, plan)
 
     groups = int(histogram.max()) // NUMBERED_TOGETHER + 1
     rests = rests.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))

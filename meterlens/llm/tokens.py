@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 
 import tiktoken
+from tokenizers import Tokenizer as Library
 
 # How the vocabulary's pre-tokeniser splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The fast encoder runs out of stack on longer white space.
+LONG_SPACE = re.compile(r"\s{20000}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte: itself if it is visible, else the next from U+0100."""
@@ -27,7 +32,8 @@ class Tokenizer:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            stored = json.load(file)
+            self.stored = file.read()
+        stored = json.loads(self.stored)
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         letters = _byte_letters()
         self.ranks = {
@@ -45,6 +51,8 @@ class Tokenizer:
             self.encoder = tiktoken.Encoding(
                 "corpus", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special
             )
+        if LONG_SPACE.search(text):
+            return Library.from_str(self.stored).encode(text, add_special_tokens=False).ids
         if any(token in text for token in self.special):
             return self.encoder.encode(text, allowed_special="all")
         return self.encoder.encode_ordinary(text)
