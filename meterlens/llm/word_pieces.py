@@ -12,12 +12,14 @@ for each new character, and what the next word shares with this one stays as it
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +56,18 @@ class Merges:
                 endings.setdefault(token[start:], -1)
             endings[token] = i
         self.survives: dict[int, bool] = {}
+        self.sides: tuple[dict, dict] = {}, {}
 
-    def _side(self, token: int, part: int) -> Iterator[tuple[int, int]]:
+    def _side(self, token: int, part: int) -> list[tuple[int, int]]:
         """The symbols at one end of ``token`` while it is merged, each with the rank of the merge that ends it."""
-        until = NEVER
-        while True:
-            yield token, until
-            until = self.made.get(token, -1)
-            if until < 0:
-                return
-            token = self.parts[until][part]
+        if (side := self.sides[part].get(token)) is None:
+            side, at, until = [], token, NEVER
+            while until >= 0:
+                side.append((at, until))
+                until = self.made.get(at, -1)
+                at = self.parts[until][part]
+            self.sides[part][token] = side
+        return side
 
     def adjacent(self, left: int, right: int) -> bool:
         """Whether two tokens stay apart when their characters are merged together.
@@ -73,12 +77,12 @@ class Merges:
         """
         pair = left << 32 | right
         if (known := self.survives.get(pair)) is None:
-            ends = list(self._side(right, 0))
-            known = not any(
-                self.rank.get((a, b), NEVER) < a_until and self.rank.get((a, b), NEVER) <= b_until
-                for a, a_until in self._side(left, 1)
-                for b, b_until in ends
-            )
+            known, ends = True, self._side(right, 0)
+            for a, a_until in self._side(left, 1):
+                for b, b_until in ends:
+                    rank = self.rank.get((a, b))
+                    if rank is not None and rank < a_until and rank <= b_until:
+                        known = False
             if len(self.survives) > KNOWN_WORDS:
                 self.survives.clear()
             self.survives[pair] = known
@@ -86,14 +90,17 @@ class Merges:
 
     def _last(self, word: str, end: int, states: list[int], endings: dict[str, int]) -> int:
         """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        start, fitting = end - 1, []
-        while start >= 0 and (token := endings.get(word[start:end])) is not None:
+        start, survives = end - 1, self.survives
+        while (token := endings.get(word[start:end])) is not None:
             if token >= 0:
-                fitting.append((start, token))
+                if not start:
+                    return token
+                pair = states[start] << 32 | token
+                if survives[pair] if pair in survives else self.adjacent(states[start], token):
+                    return token
+            if not start:
+                break
             start -= 1
-        for start, token in reversed(fitting):
-            if not start or self.survives.get(states[start] << 32 | token) or self.adjacent(states[start], token):
-                return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
@@ -151,12 +158,19 @@ class WordEncoder:
 
     def _learn(self, chunks: set[bytes]) -> None:
         texts = {c: c.decode("utf-8", "replace") for c in chunks}
-        plain = [c for c, t in texts.items() if self.pattern and t.isascii() and t.isprintable() and not self.at_special.search(t)]
+        plain = [c for c, t in texts.items() if self.pattern and t.isascii() and t.isprintable()]
+        if self.at_special.search("\n".join(map(texts.__getitem__, plain))):
+            plain = [c for c in plain if not self.at_special.search(texts[c])]
         normal = self.normalizer.normalize_str("\n".join(map(texts.pop, plain))).split(" ")
         pieces = dict(zip(plain, map(self.pattern.findall, normal), strict=True)) if plain else {}
         pieces |= {c: self._pieces(t) for c, t in texts.items()}
-        encoded = self.merges.encode({w for words in pieces.values() for w in words if w not in self.special})
-        encoded |= {w: array("i", [i]).tobytes() for w, i in self.special.items()}
+        encoded = {w: array("i", [i]).tobytes() for w, i in self.special.items()}
+        fresh = {w for words in pieces.values() for w in words} - encoded.keys()
+        # Plain words met before, then without the punctuation that they have here.
+        for word in fresh:
+            if word.isascii() and (ids := self.known.get(word.encode())) is not None:
+                encoded[word] = ids
+        encoded |= self.merges.encode(fresh - encoded.keys())
         for chunk, words in pieces.items():
             self.known[chunk] = b"".join(map(encoded.__getitem__, words))
 
@@ -168,14 +182,20 @@ class WordEncoder:
         unknown = set().union(*chunks) - self.known.keys()
         met = unknown & self.older.keys()
         self.known |= {c: self.older[c] for c in met}
-        self._learn(unknown - met)
+        # Nothing here makes cycles, and collections would go through all new words again and again.
+        gc.disable()
+        try:
+            self._learn(unknown - met)
+        finally:
+            gc.enable()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), np.int32) for c in chunks]
 
 
-def token_names(stored: str) -> dict[int, str]:
-    """The text of every token id, special tokens included."""
+def token_names(stored: str) -> pa.Array:
+    """The text of every token, special tokens included, by id."""
     settings = json.loads(stored)
-    return {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    names = {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
 
 
 def _together(texts: pa.Array) -> Iterator[list[str]]:
@@ -230,7 +250,13 @@ def with_decoded_text(docs: DataFrame, stored: str, ids: str = "ids", column: st
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            texts = [" ".join(map(names().__getitem__, ids.values.to_pylist())) if ids.is_valid else None for ids in lists]
-            yield pa.array(texts, pa.string())
+            texts = [pa.array([], pa.string())]
+            for at in range(0, len(lists), 1_000):
+                ids = lists.slice(at, 1_000)
+                ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
+                ends = pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())])
+                words = pa.ListArray.from_arrays(ends, names().take(ids.flatten()), mask=ids.is_null())
+                texts.append(pc.binary_join(words, " "))
+            yield pa.concat_arrays(texts)
 
     return docs.withColumn(column, decoded(F.col(ids)))
