@@ -15,7 +15,7 @@ from __future__ import annotations
 import gc
 import json
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from meterlens.llm.common import text_or_empty
 
 # When more words than these are known, those not met since the last such time are forgotten.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 # Characters of text whose new words are encoded together.
 TOGETHER = 4_000_000
 NEVER = 1 << 60
@@ -210,30 +210,18 @@ def _together(texts: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-def _process_wide(docs: DataFrame, make: Callable, stored: str) -> Callable:
-    """What ``make`` makes of ``stored``, once in every Python process, for all of its tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast({"stored": stored})
-
-    def made():
-        # Processes keep a broadcast value between tasks.
-        if "made" not in shared.value:
-            shared.value["made"] = make(shared.value["stored"])
-        return shared.value["made"]
-
-    return made
-
-
 def with_token_ids(docs: DataFrame, stored: str, text: str = "text", column: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in ``column``; a null text has none, like an empty one.
 
     ``stored`` is the content of a ``tokenizers`` JSON file with a word-end suffix.
     """
-    encoder = _process_wide(docs, WordEncoder, stored)
+    shared = docs.sparkSession.sparkContext.broadcast(stored)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordEncoder(shared.value)
         for texts in batches:
-            ids = [i for group in _together(texts) for i in encoder().ids(group)]
+            ids = [i for group in _together(texts) for i in encoder.ids(group)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
 
@@ -245,17 +233,18 @@ def with_decoded_text(docs: DataFrame, stored: str, ids: str = "ids", column: st
 
     Null stays null.
     """
-    names = _process_wide(docs, token_names, stored)
+    shared = docs.sparkSession.sparkContext.broadcast(stored)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = token_names(shared.value)
         for lists in batches:
             texts = [pa.array([], pa.string())]
             for at in range(0, len(lists), 1_000):
                 ids = lists.slice(at, 1_000)
                 ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
                 ends = pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())])
-                words = pa.ListArray.from_arrays(ends, names().take(ids.flatten()), mask=ids.is_null())
+                words = pa.ListArray.from_arrays(ends, names.take(ids.flatten()), mask=ids.is_null())
                 texts.append(pc.binary_join(words, " "))
             yield pa.concat_arrays(texts)
 
