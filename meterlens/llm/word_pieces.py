@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 from meterlens.llm.common import text_or_empty
 
 # When more words than these are known, those not met since the last such time are forgotten.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 # Characters of text whose new words are encoded together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 NEVER = 1 << 60
 
 
