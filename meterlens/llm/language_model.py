@@ -3,9 +3,13 @@
 A word's probability is that of its class given the words before it, times its own within
 the class. Frequent words are classes of their own, the others share one by their ending.
 The class follows a softmax over hashed features: the classes of the last word, of the one
-before it (a skip) and of both together (an n-gram). All training texts are passed over in
-parallel; tasks update the weights by gradients, and their weights are averaged after
-each pass.
+before it and of the third last (skips), and of the last two together (an n-gram). All
+training texts are passed over in parallel; tasks update the weights by gradients, and their
+weights are averaged after each pass.
+
+The third last word's weights only multiply the chances that the last two words give. So the
+softmax sums of all contexts are one matrix product, and no context of three words is ever
+worked out by itself.
 
 Texts are encoded in chunks with a vocabulary of their own. Only words and counts are
 shuffled, once a chunk, and the vocabulary is never held in one place.
@@ -28,8 +32,11 @@ from meterlens.llm.common import Shared, stored, text_or_empty
 
 CHUNK_TOKENS = 1_500_000
 # Classes of frequent words and of endings, and rows of the weight table.
-FREQUENT, ENDINGS, ROWS = 192, 64, 2_048
+FREQUENT, ENDINGS, ROWS = 192, 64, 2_304
 CLASSES = FREQUENT + ENDINGS
+# Classes a word before can have, one of them for no word, and the third last word's first row.
+BEFORE = CLASSES + 1
+THIRD = ROWS - BEFORE
 PASSES, BATCH, RATE = 2, 2_048, 0.3
 # Weight rows that travel together when weights are averaged.
 ROW_BLOCK = 64
@@ -102,60 +109,76 @@ class Model:
         return found
 
 
-def contexts(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One number for the classes of the two words before each word; ``CLASSES`` before a text."""
+def contexts(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for the classes of the two words before each word, and the class before those.
+
+    ``CLASSES`` stands for what is before a text.
+    """
     starts = np.cumsum(lengths) - lengths
     place = np.arange(len(classes)) - np.repeat(starts, lengths)
-    number = np.zeros(len(classes), np.int64)
-    for back in (1, 2):
+    found = []
+    for back in (1, 2, 3):
         before = np.full(len(classes), CLASSES, np.int64)
         inside = np.flatnonzero(place >= back)
         before[inside] = classes[inside - back]
-        number = number * (CLASSES + 1) + before
-    return number
+        found.append(before)
+    return found[0] * BEFORE + found[1], found[2]
 
 
 def feature_rows(number: np.ndarray) -> np.ndarray:
-    """Weight rows of a context: the bias, each of the two classes, and both together."""
-    base = CLASSES + 1
-    last, second = number // base, number % base
-    singles = 1 + 2 * base
-    pair = singles + (last * 1_000_003 + second * 7_919) % (ROWS - singles)
-    return np.stack([np.zeros_like(last), 1 + last, 1 + base + second, pair], axis=1)
+    """Weight rows of the last two words: the bias, each of their classes, and both together."""
+    last, second = number // BEFORE, number % BEFORE
+    singles = 1 + 2 * BEFORE
+    pair = singles + (last * 1_000_003 + second * 7_919) % (THIRD - singles)
+    return np.stack([np.zeros_like(last), 1 + last, 1 + BEFORE + second, pair], axis=1)
 
 
-def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[:, 0]]
+def logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of each line's weight rows, less their largest value."""
+    total = weights[rows[:, 0]]
     for i in range(1, rows.shape[1]):
-        logits += weights[rows[:, i]]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+        total += weights[rows[:, i]]
+    return total - total.max(axis=1, keepdims=True)
+
+
+def third_logits(weights: np.ndarray) -> np.ndarray:
+    return logits(weights, np.arange(THIRD, ROWS)[:, None])
 
 
-def descend(weights: np.ndarray, squares: np.ndarray, number: np.ndarray, classes: np.ndarray) -> None:
-    """One pass of gradient updates over words given by context number and class.
+def softmax_sums(two: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Softmax sum of every pair of a line of ``two`` and one of ``third``, both exponentials."""
+    return np.maximum(two @ third.T, np.float32(1e-30))
+
+
+def descend(weights: np.ndarray, squares: np.ndarray, number: np.ndarray, third: np.ndarray, classes: np.ndarray) -> None:
+    """One pass of gradient updates over words given by their context and class.
 
     Equal contexts are taken together; each weight's step shrinks with its past gradients.
     """
-    pairs, times = np.unique(number * CLASSES + classes, return_counts=True)
-    context = pairs // CLASSES
+
+    def counted(lines: np.ndarray, columns: np.ndarray, times: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        return np.bincount(lines * shape[1] + columns, times, shape[0] * shape[1]).reshape(shape).astype(np.float32)
+
+    words, times = np.unique((number * BEFORE + third) * CLASSES + classes, return_counts=True)
+    context, third, classes = words // (BEFORE * CLASSES), words // CLASSES % BEFORE, words % CLASSES
     distinct, first = np.unique(context, return_index=True)
-    order = np.random.default_rng(len(pairs)).permutation(len(distinct))
-    ends = np.append(first[1:], len(pairs))
+    order = np.random.default_rng(len(words)).permutation(len(distinct))
+    ends = np.append(first[1:], len(words))
     for at in range(0, len(order), BATCH):
         chosen = order[at : at + BATCH]
         rows = feature_rows(distinct[chosen])
         sizes = ends[chosen] - first[chosen]
         own = np.repeat(np.arange(len(chosen)), sizes)
         items = np.arange(sizes.sum()) + np.repeat(first[chosen] - (np.cumsum(sizes) - sizes), sizes)
-        total = np.bincount(own, times[items]).astype(np.float32)
-        gradient = np.exp(log_softmax(weights, rows)) * total[:, None]
-        gradient[own, pairs[items] % CLASSES] -= times[items]
+        by_two, by_third = np.exp(logits(weights, rows)), np.exp(third_logits(weights))
+        share = counted(own, third[items], times[items], (len(chosen), BEFORE)) / softmax_sums(by_two, by_third)
+        gradient = by_two * (share @ by_third) - counted(own, classes[items], times[items], by_two.shape)
+        changes = [(np.arange(THIRD, ROWS), by_third * (share.T @ by_two) - counted(third[items], classes[items], times[items], by_third.shape))]
         for i in range(rows.shape[1]):
             by_row = np.argsort(rows[:, i], kind="stable")
             touched, starts = np.unique(rows[by_row, i], return_index=True)
-            change = np.add.reduceat(gradient[by_row], starts, axis=0)
+            changes.append((touched, np.add.reduceat(gradient[by_row], starts, axis=0)))
+        for touched, change in changes:
             squares[touched] += change**2
             weights[touched] -= RATE * change / np.sqrt(squares[touched])
 
@@ -174,7 +197,8 @@ def _trained(shared):
                 classes = model.classes_of(np.frombuffer(hashes, np.int64))[places]
                 learned = np.repeat(np.array(training, bool), lengths)
                 if learned.any():
-                    descend(weights, squares, contexts(classes, lengths)[learned], classes[learned])
+                    number, third = contexts(classes, lengths)
+                    descend(weights, squares, number[learned], third[learned], classes[learned])
                     seen += int(learned.sum())
         if seen:
             blocks = [weights[at : at + ROW_BLOCK].tobytes() for at in range(0, ROWS, ROW_BLOCK)]
@@ -243,15 +267,19 @@ def _scored(shared, kind: pa.DataType):
         within = np.where(word_class < FREQUENT, 0.0, np.log10(share))
         base = np.log10((counts + 1.0) / (model.tokens + model.words + 1.0))
         classes = word_class[places]
-        distinct, which = np.unique(contexts(classes, lengths), return_inverse=True)
+        number, third = contexts(classes, lengths)
+        distinct, which = np.unique(number, return_inverse=True)
         by_context = np.argsort(which, kind="stable")
         ends = np.cumsum(np.bincount(which, minlength=len(distinct)))
+        by_third = third_logits(model.weights)
         chance, first = np.empty(len(places)), 0
         for at in range(0, len(distinct), 8_192):
-            part = log_softmax(model.weights, feature_rows(distinct[at : at + 8_192]))
+            by_two = logits(model.weights, feature_rows(distinct[at : at + 8_192]))
+            sums = np.log(softmax_sums(np.exp(by_two), np.exp(by_third)))
             last = ends[min(at + 8_192, len(distinct)) - 1]
             words = by_context[first:last]
-            chance[words] = part[which[words] - at, classes[words]]
+            line, before, own = which[words] - at, third[words], classes[words]
+            chance[words] = by_two[line, own] + by_third[before, own] - sums[line, before]
             first = last
         starts = np.cumsum(lengths) - lengths
         score = np.add.reduceat(chance / np.log(10) + within[places], starts)
