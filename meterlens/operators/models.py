@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import METER, TIME, USAGE, WEEKDAY_NAMES, day_no, month_start, reading_date
-from meterlens.functions.joins import size_checked_join
 from meterlens.functions.materialize import materialize
 from meterlens.operators.quality import issue_of, registered_names
 from meterlens.operators.summaries import weekday_state
@@ -43,10 +42,19 @@ def daily_limit_kwh(registry: DataFrame) -> float:
     return float("inf") if strongest is None else 24.0 * strongest
 
 
+def _merged(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """A join that shuffles both tables and never sends one to every process.
+
+    Tables per meter and hour grow with the fleet. Their files are so well compressed that
+    Spark would take them for small, and the driver would have to hold them.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _by_registered_meter(per_name: DataFrame, registry: DataFrame) -> DataFrame:
     """``per_name`` with the registered name in place of respellings of it."""
     names = registered_names(per_name.select(METER).distinct(), registry)
-    return per_name.join(names, METER).drop(METER).withColumnRenamed("registered", METER)
+    return _merged(per_name, names, [METER]).drop(METER).withColumnRenamed("registered", METER)
 
 
 # Weekday profile clusters ----------------------------------------------------------
@@ -191,17 +199,17 @@ def usual_energy(readings: DataFrame, registry: DataFrame) -> DataFrame:
     counts = _by_registered_meter(per_name, registry).withColumn("log", F.col("step") * RATIO_STEP)
     median = F.percentile("log", F.lit(0.5), F.col("n"))
     meters = counts.groupBy(METER).agg(median.alias("meter_log"), F.sum("n").alias("meter_n"))
-    cells = counts.groupBy(*cell).agg(median.alias("cell_log"), F.sum("n").alias("cell_n")).join(meters, METER)
+    cells = _merged(counts.groupBy(*cell).agg(median.alias("cell_log"), F.sum("n").alias("cell_n")), meters, [METER])
     cells = materialize(cells.select(*cell, "meter_n", _blended("cell_log", "cell_n", "meter_log").alias("usual_log")))
     above = F.round((F.col("log") - F.col("usual_log")) / RATIO_STEP) * RATIO_STEP
-    above = counts.join(cells, cell).select(METER, "n", "meter_n", above.alias("above"))
+    above = _merged(counts, cells, cell).select(METER, "n", "meter_n", above.alias("above"))
     width = F.percentile("above", F.lit(0.9), F.col("n")) - F.percentile("above", F.lit(0.5), F.col("n"))
     fleet_width = F.lit(above.agg(width).first()[0])
     widths = above.groupBy(METER, "meter_n").agg(width.alias("meter_width")).withColumn("fleet_width", fleet_width)
     spread = F.greatest(_blended("meter_width", "meter_n", "fleet_width"), F.lit(LEAST_SPREAD))
-    usual = cells.join(widths.select(METER, spread.alias("spread")), METER).withColumnRenamed(METER, "registered")
+    usual = _merged(cells, widths.select(METER, spread.alias("spread")), [METER]).withColumnRenamed(METER, "registered")
     names = registered_names(per_name.select(METER).distinct(), registry)
-    return usual.join(names, "registered").select(*cell, "usual_log", "spread")
+    return _merged(usual, names, ["registered"]).select(*cell, "usual_log", "spread")
 
 
 def unusual_readings(loaded: DataFrame, registry: DataFrame, threshold: float = 5.0, stuck_repeats: int = 4) -> DataFrame:
@@ -219,8 +227,9 @@ def unusual_readings(loaded: DataFrame, registry: DataFrame, threshold: float =
     usual = materialize(usual_energy(plausible, registry))
     repeated = plausible.groupBy(METER, "day", USAGE).agg(F.count("*").alias("repeats"))
     repeated = materialize(repeated.where(F.col("repeats") >= stuck_repeats))
-    scored = size_checked_join(charging, usual, [METER, "hour", "day_no"], [TIME, USAGE], "left")
-    scored = size_checked_join(scored, repeated, [METER, "day", USAGE], [TIME], "left")
+    # An hour of one weekday, or a value on one day, is a small part of even the busiest meter's readings.
+    scored = _merged(charging, usual, [METER, "hour", "day_no"], "left")
+    scored = _merged(scored, repeated, [METER, "day", USAGE], "left")
     score = (F.log(USAGE) - F.col("usual_log")) / F.col("spread")
     reason = (
         F.when(F.col(USAGE) > limit, "rollover")

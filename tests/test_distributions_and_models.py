@@ -163,6 +163,15 @@ def test_unusual_readings_flag_injected_problems(spark):
     assert sorted((r.end_date_time, r.reason) for r in flagged) == sorted(want)
 
 
+def test_usual_energies_are_never_broadcast(spark):
+    # Made-up readings; with many meters the table of usual energies is too large for the driver.
+    readings = [(T(2024, 1, 1, 9) + dt.timedelta(hours=h), "M", 5.0 + h % 7) for h in range(200)]
+    flagged = models.unusual_readings(loaded(spark, readings), fleet(spark, ["M"]))
+    flagged.collect()
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_learned_views_on_tiny_and_empty_input(spark):
     for registry in (fleet(spark, ["M"]), fleet(spark, ["M"]).limit(0)):
         empty = loaded(spark, [(T(2024, 1, 1), "M", 1.0)]).limit(0)
