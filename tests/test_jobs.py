@@ -355,3 +355,20 @@ def test_stream_export_loader_loads_redelivered_files_once(spark):
     assert sorted((r.export_file, r.line_no) for r in accepted) == [("g/1.csv", 1), ("g/2.csv", 1)]
     quarantined = streams.read_loaded_exports(spark, out, "quarantine").collect()
     assert [(r.export_file, r.line_no) for r in quarantined] == [("g/2.csv", 2)]
+
+
+def test_streams_keep_no_more_state_partitions_than_cores(spark):
+    # Made-up export lines. Each partition of the state costs files in every micro-batch.
+    folder, partitions = scratch(), spark.conf.get("spark.sql.shuffle.partitions")
+    lines = [("a.csv", i, f"2024-01-01 00:00:0{i}", "A", "1.5", T(2024, 1, 1)) for i in range(5)]
+    spark.createDataFrame(lines, exports.EXPORT_LINE_SCHEMA).write.parquet(f"{folder}/in")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        lines = streams.export_lines_stream(spark, f"{folder}/in")
+        streams.start_load_exports(lines, f"{folder}/out", f"{folder}/checkpoint", available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert streams.read_loaded_exports(spark, f"{folder}/out").count() == 5
+    kept = [name for name in os.listdir(f"{folder}/checkpoint/state/0") if name.isdigit()]
+    assert len(kept) == spark.sparkContext.defaultParallelism
