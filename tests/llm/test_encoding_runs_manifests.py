@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +52,18 @@ def test_texts_decode_as_the_library_decodes_them(docs, vocabulary):
         assert (row.tokens, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_long_texts_leave_the_worker_in_small_groups(vocabulary):
+    encoder, names = word_pieces.WordEncoder(vocabulary), word_pieces.token_names(vocabulary)
+    texts = pa.array(["the cat sat " * 50_000, "", "a dog"] * 4)
+    lists = list(word_pieces.id_lists(encoder, texts))
+    assert max(len(x.values) for x in lists) < 3 * 150_000
+    decoded = [t for x in lists for part in word_pieces.joined_names(names, x) for t in part.to_pylist()]
+    library = Tokenizer.from_str(vocabulary)
+    ids = [library.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()[:3]]
+    assert pa.concat_arrays(lists).to_pylist() == ids * 4
+    assert decoded == [library.decode(i, skip_special_tokens=False) for i in ids] * 4
+
+
 def test_a_vocabulary_with_two_ways_to_a_token_is_refused():
     model = {"vocab": {"a": 0, "aa": 1, "aaa": 2}, "end_of_word_suffix": "</w>", "merges": ["a a", "a aa", "aa a"]}
     with pytest.raises(ValueError):
