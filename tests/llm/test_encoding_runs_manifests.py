@@ -52,7 +52,8 @@ def test_texts_decode_as_the_library_decodes_them(docs, vocabulary):
         assert (row.tokens, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
-def test_long_texts_leave_the_worker_in_small_groups(vocabulary):
+def test_long_texts_leave_the_worker_in_small_groups(vocabulary, monkeypatch):
+    monkeypatch.setattr(word_pieces, "TOGETHER", 1_000_000)
     encoder, names = word_pieces.WordEncoder(vocabulary), word_pieces.token_names(vocabulary)
     texts = pa.array(["the cat sat " * 50_000, "", "a dog"] * 4)
     lists = list(word_pieces.id_lists(encoder, texts))
