@@ -372,3 +372,22 @@ def test_streams_keep_no_more_state_partitions_than_cores(spark):
     assert streams.read_loaded_exports(spark, f"{folder}/out").count() == 5
     kept = [name for name in os.listdir(f"{folder}/checkpoint/state/0") if name.isdigit()]
     assert len(kept) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("first", ["on disk", "in memory"])
+def test_stream_state_stays_on_disk_and_old_checkpoints_go_on(spark, monkeypatch, first):
+    folder, out, ckpt = scratch(), scratch(), scratch()
+    loaded, kept, before = _loaded(spark, BATCHES), [], [spark.conf.get(name, None) for name in streams.STATE_STORE]
+    for b in (1, 2, 3, 4):
+        loaded.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{folder}/chunk-{b}")
+        with monkeypatch.context() as m:
+            if first == "in memory" and b == 1:
+                m.setattr(streams, "STATE_STORE", {})
+            q = streams.start_daily_meter_usage(streams.readings_stream(spark, f"{folder}/chunk-*"), out, ckpt, available_now=True)
+        q.awaitTermination()
+        kept.append(any(name.startswith("rocksdb") for name in q.lastProgress.stateOperators[0].customMetrics))
+    assert kept == [first == "on disk"] * 4
+    assert [spark.conf.get(name, None) for name in streams.STATE_STORE] == before
+    want = summaries.daily_meter_usage(loaded.select("end_date_time", "meter_name", "total_usage_kwh"))
+    got = streams.read_daily_meter_usage(spark, out).select(want.columns)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
